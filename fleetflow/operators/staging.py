@@ -47,6 +47,22 @@ def type_trips(raw: DataFrame) -> DataFrame:
     )
 
 
+def add_business_key(raw: DataFrame) -> DataFrame:
+    """Add ``business_key`` to raw lines, leaving their text fields as received."""
+    return raw.withColumn(
+        "business_key",
+        business_key(
+            iso_timestamp("trip_start_timestamp"),
+            iso_timestamp("trip_end_timestamp"),
+            "taxi_id",
+            "pickup_community_area",
+            "dropoff_community_area",
+            plain_number("trip_miles"),
+            plain_number("fare"),
+        ),
+    )
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Keep the first row of each ``keys`` group by ``order``.
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from fleetflow import settings
 from fleetflow.functions.keys import business_key
 from fleetflow.functions.parsing import iso_timestamp, plain_number
-from fleetflow.operators import marts, staging
+from fleetflow.operators import columns, marts, quality, staging
+from fleetflow.plans.load import run_load
 from fleetflow.plans.stage import run_stage
-from fleetflow.session import prepare, run_dir
+from fleetflow.session import clock_or_default, prepare, run_dir
 from fleetflow.sources.layers import write_staging, write_table
 from fleetflow.sources.tables import read_raw_table, read_table
 
@@ -178,3 +179,74 @@ def approx_active_taxis_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct active taxis per day with exact trip counts."""
     prepare(spark)
     return marts.active_taxis_daily(_trips(spark, folder))
+
+
+# --- foreign export, feeds, quality -------------------------------------------
+
+
+def normalize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The foreign export with snake-case column names (leftmost wins on a clash)."""
+    prepare(spark)
+    return columns.normalize_columns(read_table(spark, folder, "legacy_trips"))
+
+
+def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw layer and the renamed foreign export as one feed, aligned by name."""
+    prepare(spark)
+    legacy = columns.normalize_columns(read_table(spark, folder, "legacy_trips"))
+    return columns.union_by_name(_raw(spark, folder), legacy)
+
+
+def stage_legacy_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the foreign export by start day into a staging layer partitioned by day."""
+    prepare(spark)
+    legacy = columns.normalize_columns(read_table(spark, folder, "legacy_trips")).drop("export_batch_id")
+    staged = staging.stage_by_start_day(legacy)
+    return write_staging(staged, run_dir(spark, "legacy-staging") + "/staging", by="trip_date")
+
+
+def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines with unparseable fields, set aside in a quarantine table with reasons."""
+    prepare(spark)
+    flagged = quality.invalid_reasons(_raw(spark, folder))
+    kept = write_table(flagged, run_dir(spark, "quarantine") + "/quarantine")
+    return kept.select("part_file", "line_no", "dt", "reasons")
+
+
+def conflicting_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips delivered more than once with differing non-key fields."""
+    prepare(spark)
+    return quality.conflicting_redeliveries(_raw(spark, folder))
+
+
+def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw day, lines that came in later files and how many of them were new trips."""
+    prepare(spark)
+    return quality.late_arrivals(_raw(spark, folder))
+
+
+# --- load ---------------------------------------------------------------------
+
+
+def _load_recent(spark: SparkSession, folder: str, clock: _dt.datetime | None = None):
+    base = run_dir(spark, "load")
+    stage = run_stage(_raw(spark, folder), base + "/staging", settings.DAYS_TO_STAGE)
+    return run_load(
+        stage.staged,
+        base + "/trips",
+        clock_or_default(clock),
+        base + "/work",
+        initial=_trips(spark, folder),
+    )
+
+
+def load_upsert_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the seven latest staged days into the trip table; the whole table after."""
+    prepare(spark)
+    return _load_recent(spark, folder).table
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of one load run: days, rows attempted, keys inserted and updated."""
+    prepare(spark)
+    return _load_recent(spark, folder).audit
