@@ -25,27 +25,47 @@ MISSING_WORDS = ("none", "nan", "nat")
 
 
 def time_part(ts: Column | str) -> Column:
-    """Canonical text of a timestamp key part (session time zone UTC)."""
-    return F.coalesce(F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(""))
+    """Canonical text of a timestamp key part (session time zone UTC).
 
+    ``yyyy-MM-dd'T'HH:mm:ss'Z'`` with the fraction dropped, built from the
+    plain timestamp text, which is cheaper than a pattern formatter.
+    """
+    text = F.date_trunc("second", _col(ts)).cast("string")
+    return F.coalesce(F.concat(F.translate(text, " ", "T"), F.lit("Z")), F.lit(""))
 
-def number_part(x: Column | str) -> Column:
-    """Canonical text of a number: ``%.15g`` with trailing zeros and point removed."""
-    x = _col(x)
+
+def _g15(x: Column) -> Column:
+    """``%.15g`` with trailing zeros and a trailing point removed (the general path)."""
     g = F.format_string("%.15g", x)
     g = F.regexp_replace(g, r"(\.[0-9]*?)0+(e|$)", "$1$2")
-    g = F.regexp_replace(g, r"\.(e|$)", "$1")
+    return F.regexp_replace(g, r"\.(e|$)", "$1")
+
+
+def number_part(x: Column | str) -> Column:
+    """Canonical text of a number: the shortest form with at most 15 significant digits.
+
+    Fast path: Java's plain text of the double (``2.5``, ``10.0``) when it has
+    no exponent and at most 15 digits; it round-trips, so it is the value
+    rounded to 15 digits, and only a trailing ``.0`` has to go.  Other values
+    take ``%.15g`` with zeros stripped.
+    """
+    x = _col(x)
+    plain = x.cast("string")
+    digits = F.length(plain) - F.when(x < 0, F.lit(1)).otherwise(F.lit(0))
+    short = ~plain.contains("E") & (digits <= 16)
     return (
         F.when(x.isNull() | F.isnan(x), F.lit(""))
         .when(x == F.lit(float("inf")), F.lit("inf"))
         .when(x == F.lit(float("-inf")), F.lit("-inf"))
-        .otherwise(g)
+        .when(short & plain.endswith(".0"), F.substring_index(plain, ".", 1))
+        .when(short, plain)
+        .otherwise(_g15(x))
     )
 
 
-def text_part(c: Column | str) -> Column:
+def text_part(c: Column | str, trimmed: bool = False) -> Column:
     """Canonical text of a text key part: trimmed, lower-cased, missing words empty."""
-    t = F.lower(strip(_col(c)))
+    t = F.lower(_col(c) if trimmed else strip(_col(c)))
     return F.when(t.isNull() | t.isin(*MISSING_WORDS), F.lit("")).otherwise(t)
 
 
@@ -79,3 +99,35 @@ def business_key(
         number_part(fare),
     ]
     return F.sha2(F.concat_ws(KEY_SEPARATOR, *parts), 256)
+
+
+def business_key_of_parsed(
+    start: str,
+    end: str,
+    taxi_trimmed: str,
+    pickup: tuple[str, str],
+    dropoff: tuple[str, str],
+    miles: str,
+    fare: str,
+) -> Column:
+    """The business key from columns already parsed and trimmed.
+
+    ``start``/``end`` are parsed timestamps, ``miles``/``fare`` parsed doubles,
+    ``taxi_trimmed`` the trimmed taxi text, and each area a pair of (parsed
+    number, trimmed text).  Gives the same key as ``business_key``.
+    """
+
+    def area(pair: tuple[str, str]) -> Column:
+        num, text = F.col(pair[0]), F.col(pair[1])
+        return F.when(num.isNotNull(), number_part(num)).otherwise(text_part(text, trimmed=True))
+
+    parts = [
+        time_part(start),
+        time_part(end),
+        text_part(taxi_trimmed, trimmed=True),
+        area(pickup),
+        area(dropoff),
+        number_part(miles),
+        number_part(fare),
+    ]
+    return F.sha2(F.concat_ws(KEY_SEPARATOR, *parts), 256)

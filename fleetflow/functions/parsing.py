@@ -11,10 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (Spark's trim removes spaces only).
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# White space removed by ``strip``: the characters Python's str.strip() removes
+# (tab, newline, vertical tab, form feed, carriage return, file/group/record/
+# unit separators, space, next line, no-break space, Ogham space mark, en quad
+# through hair space, line and paragraph separators, narrow no-break space,
+# medium mathematical space, ideographic space).  Spark's trim removes spaces only.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # A plain decimal number: optional sign, digits with an optional fraction.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# What is left of a plain decimal number once its digits are removed.
+_DECIMAL_RESIDUES = ("", ".", "-", "+", "-.", "+.")
 # An ISO-8601 date with an optional time, fraction and zone (Z or +hh:mm).
 ISO_DATETIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -29,19 +39,31 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    """Remove leading and trailing white space of any kind (a character-set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_plain_number(c: Column | str) -> Column:
     """True when the trimmed text is a plain decimal number (NaN, n/a, $1 are not)."""
-    return strip(c).rlike(PLAIN_DECIMAL)
+    return plain_number(c).isNotNull()
+
+
+def parse_number_trimmed(text: Column) -> Column:
+    """Already-trimmed text as a double when it is a plain decimal number, else NULL.
+
+    Equivalent to matching ``PLAIN_DECIMAL``, but cheaper: the text must cast
+    to a double and consist of digits plus at most a leading sign and a
+    point, which rules out NaN, infinities, exponents and suffixes like ``1d``.
+    """
+    value = text.try_cast("double")
+    residue = F.translate(text, "0123456789", "")
+    plain = residue.isin(*_DECIMAL_RESIDUES) & (F.length(residue) < F.length(text))
+    return F.when(plain, value)
 
 
 def plain_number(c: Column | str) -> Column:
     """The trimmed text as a double when it is a plain decimal number, else NULL."""
-    text = strip(c)
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+    return parse_number_trimmed(strip(c))
 
 
 def is_iso_datetime(c: Column | str) -> Column:
@@ -55,7 +77,11 @@ def iso_timestamp(c: Column | str) -> Column:
     Offsets are converted to UTC.  Text of another shape, or an impossible
     date, gives NULL.  The session time zone must be UTC (see ``session.prepare``).
     """
-    text = strip(c)
+    return parse_iso_trimmed(strip(c))
+
+
+def parse_iso_trimmed(text: Column) -> Column:
+    """Already-trimmed ISO-8601 text as a UTC timestamp, else NULL (see ``iso_timestamp``)."""
     return F.when(text.rlike(ISO_DATETIME), text.try_cast("timestamp"))
 
 

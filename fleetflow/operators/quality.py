@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.parsing import is_valid_day, iso_timestamp, plain_number, strip
+from fleetflow.operators.partitioning import spread
 from fleetflow.operators.staging import add_business_key, valid_days
 
 # Fields checked by the quarantine, in report order.
@@ -30,7 +31,7 @@ def invalid_reasons(raw: DataFrame) -> DataFrame:
     checks = [F.when(present(c) & iso_timestamp(c).isNull(), F.lit(c)) for c in CHECKED_TIMES]
     checks += [F.when(present(c) & plain_number(c).isNull(), F.lit(c)) for c in CHECKED_NUMBERS]
     checks.append(F.when(~is_valid_day("dt"), F.lit("dt")))
-    with_reasons = raw.withColumn("reasons", F.concat_ws(",", *checks))
+    with_reasons = spread(raw).withColumn("reasons", F.concat_ws(",", *checks))
     return with_reasons.where(F.col("reasons") != "")
 
 
@@ -43,7 +44,7 @@ def conflicting_redeliveries(raw: DataFrame) -> DataFrame:
     keys with two or more variants are returned.  Every aggregate is
     partial-aggregated, so a key with very many copies does not gather them.
     """
-    keyed = add_business_key(valid_days(raw))
+    keyed = add_business_key(spread(valid_days(raw)))
     payload = F.struct(*[F.col(c) for c in REDELIVERY_FIELDS])
     pos = F.struct("part_file", "line_no")
     grouped = keyed.withColumn("_payload", payload).groupBy("dt", "business_key").agg(
@@ -69,7 +70,7 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     day; ``late_copies`` the rest.  Day-level tables hold one row per day and
     are broadcast; the per-key step is a partial-aggregated group-by.
     """
-    keyed = add_business_key(valid_days(raw)).select("dt", "part_file", "line_no", "business_key")
+    keyed = add_business_key(spread(valid_days(raw))).select("dt", "part_file", "line_no", "business_key")
     day = keyed.groupBy("dt").agg(
         F.min("part_file").alias("first_file"),
         F.count_distinct("part_file").alias("files"),

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow import settings
-from fleetflow.functions.keys import business_key
-from fleetflow.functions.parsing import is_valid_day, iso_timestamp, plain_number
+from fleetflow.functions.keys import business_key_of_parsed
+from fleetflow.functions.parsing import is_valid_day, parse_iso_trimmed, parse_number_trimmed, strip
+from fleetflow.operators.partitioning import spread
 from fleetflow.schemas import STAGED_COLUMNS
 
 # Numeric feed fields typed at staging; the other fields keep their text.
@@ -23,44 +24,54 @@ STAGED_NUMBERS = ("trip_miles", "fare", "tips", "trip_seconds")
 STAGED_TIMES = ("trip_start_timestamp", "trip_end_timestamp")
 
 
+# Fields trimmed once and then parsed or canonicalised for the key.
+_TRIMMED = STAGED_TIMES + STAGED_NUMBERS + ("taxi_id", "pickup_community_area", "dropoff_community_area")
+_AREAS = ("pickup_community_area", "dropoff_community_area")
+
+
+def _with_key_inputs(raw: DataFrame) -> DataFrame:
+    """Add ``_t_<field>`` (trimmed text) and ``_p_<field>`` (parsed value) columns.
+
+    Each field is trimmed once in its own projection; parsing and the key
+    then refer to the trimmed columns instead of re-running the regex.
+    """
+    trimmed = raw.withColumns({f"_t_{c}": strip(c) for c in _TRIMMED})
+    parsed = {f"_p_{c}": parse_iso_trimmed(F.col(f"_t_{c}")) for c in STAGED_TIMES}
+    parsed |= {f"_p_{c}": parse_number_trimmed(F.col(f"_t_{c}")) for c in STAGED_NUMBERS + _AREAS}
+    return trimmed.withColumns(parsed)
+
+
+def _key_from_inputs() -> Column:
+    return business_key_of_parsed(
+        "_p_trip_start_timestamp",
+        "_p_trip_end_timestamp",
+        "_t_taxi_id",
+        ("_p_pickup_community_area", "_t_pickup_community_area"),
+        ("_p_dropoff_community_area", "_t_dropoff_community_area"),
+        "_p_trip_miles",
+        "_p_fare",
+    )
+
+
+def _temp_columns(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c.startswith("_t_") or c.startswith("_p_")]
+
+
 def type_trips(raw: DataFrame) -> DataFrame:
     """Parse times and the four staged measures, and add ``business_key``.
 
     Unparseable values become NULL.  The key is computed from the parsed
     times, miles and fare and from the taxi and area text as received.
     """
-    typed = raw.withColumns(
-        {name: iso_timestamp(name) for name in STAGED_TIMES}
-        | {name: plain_number(name) for name in STAGED_NUMBERS}
-    )
-    return typed.withColumn(
-        "business_key",
-        business_key(
-            "trip_start_timestamp",
-            "trip_end_timestamp",
-            "taxi_id",
-            "pickup_community_area",
-            "dropoff_community_area",
-            "trip_miles",
-            "fare",
-        ),
-    )
+    prepared = _with_key_inputs(raw).withColumn("business_key", _key_from_inputs())
+    typed = prepared.withColumns({c: F.col(f"_p_{c}") for c in STAGED_TIMES + STAGED_NUMBERS})
+    return typed.drop(*_temp_columns(typed))
 
 
 def add_business_key(raw: DataFrame) -> DataFrame:
     """Add ``business_key`` to raw lines, leaving their text fields as received."""
-    return raw.withColumn(
-        "business_key",
-        business_key(
-            iso_timestamp("trip_start_timestamp"),
-            iso_timestamp("trip_end_timestamp"),
-            "taxi_id",
-            "pickup_community_area",
-            "dropoff_community_area",
-            plain_number("trip_miles"),
-            plain_number("fare"),
-        ),
-    )
+    prepared = _with_key_inputs(raw).withColumn("business_key", _key_from_inputs())
+    return prepared.drop(*_temp_columns(prepared))
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -188,15 +199,24 @@ def stage_lines(
     lines: DataFrame,
     quantile: float = settings.OUTLIER_QUANTILE,
     rank_error: float | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Stage raw lines of valid days: type, key, keep first copy per day, derive, flag.
 
     The first copy is the lowest ``(part_file, line_no)`` of a (dt, key).
-    Output columns follow ``STAGED_COLUMNS``.
+    The kept rows feed both the daily thresholds and the flagged output; with
+    ``work_dir`` they are written there once, so parsing and hashing run once
+    and the thresholds read only the three measure columns back.  Output
+    columns follow ``STAGED_COLUMNS``.
     """
-    typed = type_trips(lines)
-    kept = keep_first(typed, ["dt", "business_key"], ["part_file", "line_no"])
-    flagged = add_outlier_flags(add_calendar(kept), by="dt", quantile=quantile, rank_error=rank_error)
+    typed = type_trips(spread(lines))
+    kept = add_calendar(keep_first(typed, ["dt", "business_key"], ["part_file", "line_no"])).drop(
+        "part_file", "line_no"
+    )
+    if work_dir is not None:
+        kept.write.mode("overwrite").parquet(work_dir)
+        kept = kept.sparkSession.read.schema(kept.schema).parquet(work_dir)
+    flagged = add_outlier_flags(kept, by="dt", quantile=quantile, rank_error=rank_error)
     return flagged.select(*STAGED_COLUMNS)
 
 
@@ -205,9 +225,10 @@ def stage_raw(
     max_days: int | None = settings.DAYS_TO_STAGE,
     quantile: float = settings.OUTLIER_QUANTILE,
     rank_error: float | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Stage the latest ``max_days`` valid raw days (all valid days when None)."""
-    return stage_lines(select_days(raw, max_days), quantile, rank_error)
+    return stage_lines(select_days(raw, max_days), quantile, rank_error, work_dir)
 
 
 def stage_by_start_day(rows: DataFrame, quantile: float = settings.OUTLIER_QUANTILE) -> DataFrame:
@@ -217,7 +238,7 @@ def stage_by_start_day(rows: DataFrame, quantile: float = settings.OUTLIER_QUANT
     parse are dropped.  One row per (day, key) survives; with no arrival order
     any copy may.  Thresholds are per day over the kept rows.
     """
-    typed = add_calendar(type_trips(rows)).where(F.col("trip_date").isNotNull())
+    typed = add_calendar(type_trips(spread(rows))).where(F.col("trip_date").isNotNull())
     kept = typed.dropDuplicates(["trip_date", "business_key"])
     flagged = add_outlier_flags(kept, by="trip_date", quantile=quantile)
     cols = ["trip_date"] + [c for c in STAGED_COLUMNS if c not in ("dt", "trip_date")]

@@ -19,9 +19,14 @@ from fleetflow import settings
 from fleetflow.functions.keys import business_key
 from fleetflow.functions.parsing import iso_timestamp, plain_number
 from fleetflow.operators import columns, marts, quality, staging
+from fleetflow.operators.partitioning import spread
+from fleetflow.plans import marts as plan_marts
+from fleetflow.plans.ingest import run_ingest
 from fleetflow.plans.load import run_load
+from fleetflow.plans.refresh import Layout, run_refresh
 from fleetflow.plans.stage import run_stage
 from fleetflow.session import clock_or_default, prepare, run_dir
+from fleetflow.sources import api_pages
 from fleetflow.sources.layers import write_staging, write_table
 from fleetflow.sources.tables import read_raw_table, read_table
 
@@ -40,7 +45,7 @@ def _trips(spark: SparkSession, folder: str) -> DataFrame:
 def business_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The business key of every raw line: part_file, line_no, business_key."""
     prepare(spark)
-    raw = _raw(spark, folder)
+    raw = spread(_raw(spark, folder))
     key = business_key(
         iso_timestamp("trip_start_timestamp"),
         iso_timestamp("trip_end_timestamp"),
@@ -80,7 +85,7 @@ def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def _threshold_job(spark: SparkSession, folder: str, rank_error: float | None) -> DataFrame:
     prepare(spark)
-    lines = staging.valid_days(_raw(spark, folder))
+    lines = spread(staging.valid_days(_raw(spark, folder)))
     kept = staging.keep_first(staging.type_trips(lines), ["dt", "business_key"], ["part_file", "line_no"])
     thresholds = staging.outlier_thresholds(kept, "dt", rank_error=rank_error)
     flagged = staging.add_outlier_flags(kept, "dt", thresholds=thresholds)
@@ -250,3 +255,91 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of one load run: days, rows attempted, keys inserted and updated."""
     prepare(spark)
     return _load_recent(spark, folder).audit
+
+
+# --- ingest ---------------------------------------------------------------------
+
+
+def api_page_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recorded page offset: attempts, failures by status, rows delivered."""
+    prepare(spark)
+    return api_pages.page_audit(read_table(spark, folder, "api_pages"))
+
+
+def _ingest(spark: SparkSession, folder: str, first_run: bool, clock: _dt.datetime | None = None):
+    base = run_dir(spark, "ingest")
+    return run_ingest(
+        read_table(spark, folder, "api_pages"),
+        None if first_run else read_table(spark, folder, "ingest_state"),
+        base + "/raw",
+        base + "/state",
+        clock_or_default(clock),
+        earlier_raw=None if first_run else _raw(spark, folder),
+    )
+
+
+def ingest_api_pull(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the pages' rows from the saved cursor minus six hours to the raw layer."""
+    prepare(spark)
+    return _ingest(spark, folder, first_run=False).lines
+
+
+def ingest_first_run(spark: SparkSession, folder: str) -> DataFrame:
+    """First ingest with no cursor: the last 60 days of the pages into a new raw layer."""
+    prepare(spark)
+    return _ingest(spark, folder, first_run=True).lines
+
+
+def ingest_watermark_advance(spark: SparkSession, folder: str) -> DataFrame:
+    """The cursor record an incremental ingest saves after its raw write."""
+    prepare(spark)
+    return _ingest(spark, folder, first_run=False).state
+
+
+# --- marts build and export -------------------------------------------------------
+
+
+def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the six marts from the trip table; rows written per mart."""
+    prepare(spark)
+    result = plan_marts.build_marts(_trips(spark, folder), run_dir(spark, "marts"))
+    return plan_marts.counts_frame(spark, ["mart", "row_count"], list(result.row_counts.items()))
+
+
+def _exported(spark: SparkSession, folder: str):
+    base = run_dir(spark, "export")
+    result = plan_marts.build_marts(_trips(spark, folder), base + "/marts")
+    return base, result, plan_marts.export_marts(result, base + "/exports")
+
+
+def export_marts_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the six marts as CSV folders; rows exported per mart."""
+    prepare(spark)
+    _, _, exported = _exported(spark, folder)
+    return plan_marts.counts_frame(spark, ["mart", "rows_exported"], list(exported.items()))
+
+
+def export_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows found in each exported CSV folder against the mart's row count."""
+    prepare(spark)
+    base, result, _ = _exported(spark, folder)
+    found = plan_marts.exported_rows(spark, base + "/exports")
+    rows = [(name, found[name], result.row_counts[name]) for name in result.row_counts]
+    return plan_marts.counts_frame(spark, ["mart", "rows_written", "rows_expected"], rows)
+
+
+# --- the whole refresh ------------------------------------------------------------
+
+
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, stage the seven latest days, upsert, rebuild marts, export; the trip table after."""
+    prepare(spark)
+    result = run_refresh(
+        read_table(spark, folder, "api_pages"),
+        read_table(spark, folder, "ingest_state"),
+        Layout.under(run_dir(spark, "refresh")),
+        clock_or_default(None),
+        earlier_raw=_raw(spark, folder),
+        initial_trips=_trips(spark, folder),
+    )
+    return result.load.table

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetflow import settings
 from fleetflow.operators import staging
+from fleetflow.session import run_dir
 from fleetflow.sources.layers import write_staging
 
 
@@ -50,9 +51,11 @@ def run_stage(
     """Stage the latest ``max_days`` valid days of ``raw`` (all when None) into ``staging_root``.
 
     Only the staged days are replaced; other days in the staging layer stay.
+    Intermediate rows go to a fresh folder under the session's shared folder.
     """
     lines = staging.select_days(raw, max_days)
-    staged = write_staging(staging.stage_lines(lines, quantile), staging_root)
+    work = run_dir(raw.sparkSession, "stage-work")
+    staged = write_staging(staging.stage_lines(lines, quantile, work_dir=work), staging_root)
     days = lines.select("dt").distinct()
     written = staged.join(F.broadcast(days), "dt", "left_semi")
     return StageResult(staged=written, audit=stage_audit(lines, written))
