@@ -17,7 +17,7 @@ from fleetflow import settings
 from fleetflow.functions.keys import business_key_of_parsed
 from fleetflow.functions.parsing import is_valid_day, parse_iso_trimmed, parse_number_trimmed, strip
 from fleetflow.operators.partitioning import spread
-from fleetflow.schemas import STAGED_COLUMNS
+from fleetflow.schemas import FEED_FIELDS, STAGED_COLUMNS
 
 # Numeric feed fields typed at staging; the other fields keep their text.
 STAGED_NUMBERS = ("trip_miles", "fare", "tips", "trip_seconds")
@@ -29,13 +29,19 @@ _TRIMMED = STAGED_TIMES + STAGED_NUMBERS + ("taxi_id", "pickup_community_area",
 _AREAS = ("pickup_community_area", "dropoff_community_area")
 
 
+def with_feed_fields(df: DataFrame) -> DataFrame:
+    """Add every feed field ``df`` lacks as NULL text, so an absent field reads as missing."""
+    missing = [c for c in FEED_FIELDS if c not in df.columns]
+    return df.withColumns({c: F.lit(None).cast("string") for c in missing}) if missing else df
+
+
 def _with_key_inputs(raw: DataFrame) -> DataFrame:
     """Add ``_t_<field>`` (trimmed text) and ``_p_<field>`` (parsed value) columns.
 
     Each field is trimmed once in its own projection; parsing and the key
     then refer to the trimmed columns instead of re-running the regex.
     """
-    trimmed = raw.withColumns({f"_t_{c}": strip(c) for c in _TRIMMED})
+    trimmed = with_feed_fields(raw).withColumns({f"_t_{c}": strip(c) for c in _TRIMMED})
     parsed = {f"_p_{c}": parse_iso_trimmed(F.col(f"_t_{c}")) for c in STAGED_TIMES}
     parsed |= {f"_p_{c}": parse_number_trimmed(F.col(f"_t_{c}")) for c in STAGED_NUMBERS + _AREAS}
     return trimmed.withColumns(parsed)

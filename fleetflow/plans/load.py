@@ -27,12 +27,15 @@ def run_load(
     """Upsert staged rows into the trip table at ``table_path``.
 
     Creates the table when absent (from ``initial`` if given), brings the
-    batch to the table schema, rewrites only the touched trip dates, and
-    reports counts.  Row counts before and after are taken from the table
-    versions themselves.
+    batch to the table schema, rewrites only the affected trip dates, and
+    reports counts.  ``work_dir`` is a fresh folder for this run's
+    intermediate tables.
     """
     spark = staged.sparkSession
     trip_table.create_trip_table(spark, table_path, initial)
-    batch = load.conform(staged, keep=("dt",))
+    # The conformed batch is written once; the date list, the rewrite and the
+    # audit all read it back instead of recomputing staging.
+    load.conform(staged, keep=("dt",)).write.mode("overwrite").parquet(work_dir + "/batch")
+    batch = spark.read.parquet(work_dir + "/batch")
     table, growth = trip_table.upsert(spark, table_path, batch, loaded_at, work_dir + "/rewritten")
     return LoadResult(table=table, audit=load.load_audit(batch, 0, growth))

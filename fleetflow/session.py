@@ -15,8 +15,15 @@ _WORK_KEY = "fleetflow.work.dir"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; every trip time is read and written in UTC."""
+    """Session settings the pipeline relies on.
+
+    * The time zone is UTC: every trip time is read and written in UTC.
+    * Constraint propagation is off: the parsing and key expressions are
+      large, and inferring constraints over them costs seconds per query
+      while adding nothing (there are no joins it could prune).
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     return spark
 
 
