@@ -26,9 +26,9 @@ from fleetflow.plans.load import run_load
 from fleetflow.plans.refresh import Layout, run_refresh
 from fleetflow.plans.stage import run_stage
 from fleetflow.session import clock_or_default, prepare, run_dir
-from fleetflow.sources import api_pages
+from fleetflow.sources import api_pages, api_source
 from fleetflow.sources.layers import write_staging, write_table
-from fleetflow.sources.tables import read_raw_table, read_table
+from fleetflow.sources.tables import read_raw_table, read_table, table_path
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,3 +343,25 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
         initial_trips=_trips(spark, folder),
     )
     return result.load.table
+
+
+# --- live source ------------------------------------------------------------------
+
+
+def api_paged_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The API source's paging and retries, replaying the recorded responses of the pull.
+
+    The recorded pull has one time slice starting at its recorded bound;
+    failed attempts are retried without waiting.
+    """
+    prepare(spark)
+    api_source.register(spark)
+    pages = read_table(spark, folder, "api_pages")
+    bound = pages.select(F.min("start_bound")).first()[0]
+    return (
+        spark.read.format(api_source.SOURCE_NAME)
+        .option("start", bound)
+        .option("transport", "recorded:" + table_path(folder, "api_pages"))
+        .option("backoff_min", "0")
+        .load()
+    )
