@@ -15,7 +15,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     returned unchanged and no shuffle is added.
     """
     spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or spark.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
         return df
-    return df.repartition(want)
+    return df if have >= want else df.repartition(want)

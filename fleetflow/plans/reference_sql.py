@@ -81,9 +81,11 @@ _RAW_KEY = _key(
 # Business key of every raw line.
 BUSINESS_KEY = f"SELECT part_file, line_no, {_RAW_KEY} AS business_key FROM raw_trips"
 
-_LATEST_DAYS = f"""
-SELECT dt FROM (SELECT DISTINCT dt FROM raw_trips WHERE {_valid_day('dt')}) ORDER BY dt DESC LIMIT 7
-"""
+def _latest_days(source: str = "raw_trips") -> str:
+    return f"SELECT dt FROM (SELECT DISTINCT dt FROM {source} WHERE {_valid_day('dt')}) ORDER BY dt DESC LIMIT 7"
+
+
+_LATEST_DAYS = _latest_days()
 
 # The seven latest valid raw days.
 LATEST_PARTITIONS = f"""
@@ -92,7 +94,7 @@ FROM (SELECT dt, count(*) AS rows FROM raw_trips WHERE dt IN ({_LATEST_DAYS}) GR
 """
 
 
-def _staging(day_filter: str) -> str:
+def _staging(day_filter: str, source: str = "raw_trips") -> str:
     return f"""
 WITH typed AS (
   SELECT dt, part_file, line_no, trip_id, taxi_id,
@@ -102,7 +104,7 @@ WITH typed AS (
          pickup_community_area, dropoff_community_area,
          {_num('fare')} AS fare, {_num('tips')} AS tips,
          tolls, extras, trip_total, payment_type, company
-  FROM raw_trips WHERE {_valid_day('dt')} AND {day_filter}
+  FROM {source} WHERE {_valid_day('dt')} AND {day_filter}
 ), keyed AS (
   SELECT *, {_key('trip_start_timestamp', 'trip_end_timestamp', 'taxi_id', 'pickup_community_area',
                    'dropoff_community_area', 'trip_miles', 'fare')} AS business_key
@@ -365,6 +367,40 @@ def _clean(c: str, n: int) -> str:
     return f"substr(nullif({_strip(c)}, ''), 1, {n})"
 
 
+def conformed(staged_sql: str) -> str:
+    """Staged rows (as produced by ``staged_sql``) conformed to the trip table columns, with ``dt``."""
+    return f"""
+SELECT lower({_strip('business_key')}) AS business_key,
+       CAST(trip_start_timestamp AS TIMESTAMP) AS trip_start_timestamp,
+       CAST(trip_end_timestamp AS TIMESTAMP) AS trip_end_timestamp,
+       trip_date, trip_hour, weekday, is_weekend, trip_miles, fare, tips, trip_seconds,
+       {_area_label('pickup_community_area')} AS pickup_community_area,
+       {_area_label('dropoff_community_area')} AS dropoff_community_area,
+       {_clean('taxi_id', 64)} AS taxi_id, {_clean('payment_type', 64)} AS payment_type,
+       {_clean('company', 128)} AS company, {_clean('trip_id', 64)} AS trip_id,
+       {_num('trip_total')} AS trip_total, {_num('extras')} AS extras, {_num('tolls')} AS tolls,
+       outlier_trip_miles, outlier_fare, outlier_trip_seconds, dt
+FROM ({staged_sql})
+WHERE lower({_strip('business_key')}) <> ''
+"""
+
+
+def upserted(staged_sql: str) -> str:
+    """loaded_trips after upserting the staged rows of ``staged_sql`` (run clock 2024-04-30T07:00Z)."""
+    return f"""
+WITH latest AS (
+  SELECT * FROM ({conformed(staged_sql)})
+  QUALIFY row_number() OVER (PARTITION BY business_key ORDER BY dt DESC) = 1
+), new_rows AS (
+  SELECT {_TRIP_COLUMNS}, TIMESTAMPTZ '2024-04-30 07:00:00+00' AS loaded_at FROM latest
+)
+SELECT {_TRIP_COLUMNS}, loaded_at FROM loaded_trips
+WHERE business_key NOT IN (SELECT business_key FROM new_rows)
+UNION ALL
+SELECT * FROM new_rows
+"""
+
+
 _CONFORMED_RECENT = f"""
 SELECT lower({_strip('business_key')}) AS business_key,
        CAST(trip_start_timestamp AS TIMESTAMP) AS trip_start_timestamp,
@@ -411,6 +447,100 @@ SELECT trip_date, count(DISTINCT nullif(taxi_id, '')) AS active_taxis, count(*)
 FROM loaded_trips WHERE trip_date IS NOT NULL GROUP BY trip_date
 """
 
+_FEED = (
+    "trip_id", "taxi_id", "trip_start_timestamp", "trip_end_timestamp", "trip_seconds", "trip_miles",
+    "pickup_community_area", "dropoff_community_area", "fare", "tips", "tolls", "extras", "trip_total",
+    "payment_type", "company",
+)
+_CLOCK = "TIMESTAMPTZ '2024-04-30 07:00:00+00'"
+
+
+def _pulled(bound: str) -> str:
+    """Objects of each offset's last successful page with page position, start and day, from ``bound`` on."""
+    fields = ", ".join(f"obj->>'{f}' AS {f}" for f in _FEED)
+    return f"""
+WITH pages AS (
+  SELECT page_offset, body FROM api_pages WHERE http_status = 200
+  QUALIFY row_number() OVER (PARTITION BY page_offset ORDER BY attempt DESC) = 1
+), objs AS (
+  SELECT page_offset, unnest(CAST(body AS JSON[])) AS obj,
+         unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos
+  FROM pages
+), rows AS (
+  SELECT page_offset, pos, {fields}, CAST(obj->'pickup_centroid_location' AS VARCHAR) AS pickup_centroid_location,
+         timezone('UTC', {_ts("obj->>'trip_start_timestamp'")}) AS start_utc
+  FROM objs
+)
+SELECT page_offset, pos, strftime(start_utc, '%Y-%m-%d') AS dt, {', '.join(_FEED)}, pickup_centroid_location, start_utc
+FROM rows WHERE start_utc >= ({bound})
+"""
+
+
+_STATE_BOUND = (
+    "SELECT coalesce((SELECT last_watermark FROM ingest_state WHERE last_run_utc IS NOT NULL "
+    "ORDER BY last_run_utc DESC LIMIT 1) - INTERVAL 6 HOUR, "
+    f"date_trunc('second', {_CLOCK} - INTERVAL 60 DAY))"
+)
+_FIRST_BOUND = f"SELECT date_trunc('second', {_CLOCK} - INTERVAL 60 DAY)"
+
+# Rows of an incremental pull from the saved cursor minus six hours.
+INGEST_API_PULL = f"SELECT dt, {', '.join(_FEED)}, pickup_centroid_location FROM ({_pulled(_STATE_BOUND)})"
+# Rows of a first pull (no cursor): the last 60 days before the run clock.
+INGEST_FIRST_RUN = f"SELECT dt, {', '.join(_FEED)}, pickup_centroid_location FROM ({_pulled(_FIRST_BOUND)})"
+# The cursor record saved by the incremental pull.
+INGEST_WATERMARK_ADVANCE = f"""
+SELECT coalesce(
+         date_trunc('second', (SELECT max(start_utc) FROM ({_pulled(_STATE_BOUND)}))),
+         (SELECT last_watermark FROM ingest_state WHERE last_run_utc IS NOT NULL ORDER BY last_run_utc DESC LIMIT 1),
+         ({_STATE_BOUND})) AS last_watermark,
+       {_CLOCK} AS last_run_utc,
+       (SELECT count(*) FROM ({_pulled(_STATE_BOUND)})) AS rows_downloaded
+"""
+
+def _extended_raw() -> str:
+    """raw_trips plus the incremental pull, appended as later files (one per page and day)."""
+    fields = ", ".join(_FEED)
+    pulled = _pulled(_STATE_BOUND)
+    first = (
+        "(SELECT 1 + coalesce(max(try_cast(regexp_extract(part_file, '^part-([0-9]+)', 1) AS BIGINT)), 0) "
+        "FROM raw_trips)"
+    )
+    return f"""
+SELECT dt, part_file, line_no, {fields}, pickup_centroid_location FROM raw_trips
+UNION ALL
+SELECT p.dt, printf('part-%05d.jsonl.gz', {first} + f.file_rank - 1) AS part_file,
+       row_number() OVER (PARTITION BY p.page_offset, p.dt ORDER BY p.pos) AS line_no,
+       {', '.join('p.' + c for c in _FEED)}, p.pickup_centroid_location
+FROM ({pulled}) p
+JOIN (SELECT page_offset, dt, row_number() OVER (ORDER BY page_offset, dt) AS file_rank
+      FROM (SELECT DISTINCT page_offset, dt FROM ({pulled}))) f
+  ON p.page_offset = f.page_offset AND p.dt = f.dt
+"""
+
+
+_MART_SQL = {
+    "daily_kpis": DAILY_KPIS,
+    "hourly_kpis": HOURLY_KPIS,
+    "taxi_daily_kpis": TAXI_DAILY_KPIS,
+    "zone_daily_kpis": ZONE_DAILY_KPIS,
+    "payment_mix_daily": PAYMENT_MIX_DAILY,
+    "executive_kpis": EXECUTIVE_KPIS,
+}
+_MART_COUNTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS mart, (SELECT count(*) FROM ({sql})) AS n" for name, sql in _MART_SQL.items()
+)
+
+# Rows per mart written by the mart rebuild.
+BUILD_MARTS = f"SELECT mart, n AS row_count FROM ({_MART_COUNTS})"
+# Rows per mart exported as CSV.
+EXPORT_MARTS_CSV = f"SELECT mart, n AS rows_exported FROM ({_MART_COUNTS})"
+# Rows found in each export folder against the mart's rows.
+EXPORT_AUDIT = f"SELECT mart, n AS rows_written, n AS rows_expected FROM ({_MART_COUNTS})"
+
+_EXTENDED = f"({_extended_raw()})"
+# The trip table after the whole refresh: pull, stage the seven latest days of the extended raw layer, upsert.
+REFRESH_ALL = upserted(_staging(f"dt IN ({_latest_days(_EXTENDED)})", _EXTENDED))
+
 # Jobs stated by the SQL above.
 BY_JOB = {
     "business_key": BUSINESS_KEY,
@@ -435,4 +565,11 @@ BY_JOB = {
     "late_arrivals_report": LATE_ARRIVALS_REPORT,
     "load_upsert_trips": LOAD_UPSERT_TRIPS,
     "load_audit": LOAD_AUDIT,
+    "ingest_api_pull": INGEST_API_PULL,
+    "ingest_first_run": INGEST_FIRST_RUN,
+    "ingest_watermark_advance": INGEST_WATERMARK_ADVANCE,
+    "refresh_all": REFRESH_ALL,
+    "build_marts": BUILD_MARTS,
+    "export_marts_csv": EXPORT_MARTS_CSV,
+    "export_audit": EXPORT_AUDIT,
 }
