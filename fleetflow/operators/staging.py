@@ -17,6 +17,7 @@ from fleetflow import settings
 from fleetflow.functions.keys import business_key_of_parsed
 from fleetflow.functions.parsing import is_valid_day, parse_iso_trimmed, parse_number_trimmed, strip
 from fleetflow.operators.partitioning import spread
+from fleetflow.operators.quantiles import banded_quantiles
 from fleetflow.schemas import FEED_FIELDS, STAGED_COLUMNS
 
 # Numeric feed fields typed at staging; the other fields keep their text.
@@ -117,16 +118,28 @@ def outlier_thresholds(
     measures: Iterable[str] = settings.OUTLIER_MEASURES,
     quantile: float = settings.OUTLIER_QUANTILE,
     rank_error: float | None = None,
+    method: str = settings.QUANTILE_METHOD,
 ) -> DataFrame:
     """Per ``by`` value: count of non-NULL values and the quantile of each measure.
 
-    Exact by default: ``percentile`` interpolates linearly between order
-    statistics at position ``quantile * (n - 1)``.  It aggregates partially on
-    each partition, holding a map of distinct values, so its memory grows with
-    the distinct values of one day, not with its rows.  With ``rank_error``
-    the threshold comes from ``percentile_approx`` instead, whose rank is
-    within ``rank_error * n`` of the exact one and whose memory is fixed.
+    The exact quantile interpolates linearly between the order statistics
+    around position ``quantile * (n - 1)``.  ``method="banded"`` finds it
+    without gathering a day's values in one task (see ``operators.quantiles``);
+    ``method="percentile"`` uses Spark's ``percentile``, whose final merge
+    holds a day's distinct values in one task.  ``method="auto"`` (the
+    default) counts each day's values first and uses ``percentile`` only when
+    no day has more than ``EXACT_GROUP_LIMIT`` of them.  With
+    ``rank_error`` the threshold comes from ``percentile_approx`` instead,
+    whose rank is within ``rank_error * n`` of the exact one and whose memory
+    is fixed.
     """
+    measures = tuple(measures)
+    if rank_error is None and method == "auto":
+        counts = df.groupBy(by).agg(*[F.count(m).alias(f"n_{m}") for m in measures])
+        largest = counts.select(F.greatest(*[F.max(f"n_{m}") for m in measures])).first()[0] or 0
+        method = "banded" if largest > settings.EXACT_GROUP_LIMIT else "percentile"
+    if rank_error is None and method == "banded":
+        return banded_quantiles(df, by, measures, quantile)
     aggs = []
     for m in measures:
         aggs.append(F.count(m).alias(f"n_{m}"))

@@ -87,6 +87,8 @@ def _threshold_job(spark: SparkSession, folder: str, rank_error: float | None) -
     prepare(spark)
     lines = spread(staging.valid_days(_raw(spark, folder)))
     kept = staging.keep_first(staging.type_trips(lines), ["dt", "business_key"], ["part_file", "line_no"])
+    # The kept rows feed the thresholds, the flags and the report: write them once.
+    kept = write_table(kept.select("dt", *settings.OUTLIER_MEASURES), run_dir(spark, "thresholds") + "/kept")
     thresholds = staging.outlier_thresholds(kept, "dt", rank_error=rank_error)
     flagged = staging.add_outlier_flags(kept, "dt", thresholds=thresholds)
     return staging.threshold_report(flagged, thresholds, "dt")

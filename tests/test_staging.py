@@ -88,3 +88,23 @@ def test_staging_plan_has_no_python_and_prunes_days(spark, data_dir):
     plan = staging.stage_raw(raw)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("method", ["banded", "percentile", "auto"])
+def test_quantile_methods_agree(spark, method):
+    # Made-up measures: repeated values, NULLs, a day with one value and a day with none.
+    rows = []
+    for i in range(600):
+        day = "2024-01-0" + str(1 + i % 3)
+        v = None if i % 11 == 0 else str(round((i * 7919) % 1000 / 10.0, 1))
+        rows.append(trip(day, "part-1", i, f"{day}T10:00:00", None, f"T{i}", "1", "1", v, v, "0", v, "Cash"))
+    rows.append(trip("2024-01-05", "part-1", 900, "2024-01-05T10:00:00", None, "X", "1", "1", "4", "4", "0", "4", "Cash"))
+    rows.append(trip("2024-01-06", "part-1", 901, "2024-01-06T10:00:00", None, "Y", "1", "1", None, None, "0", None, "Cash"))
+    kept = staging.type_trips(raw_rows(spark, rows))
+    got = {r.dt: r for r in staging.outlier_thresholds(kept, method=method).collect()}
+    want = {r.dt: r for r in staging.outlier_thresholds(kept, method="percentile").collect()}
+    assert got.keys() == want.keys()
+    for day in want:
+        for m in ("trip_miles", "fare", "trip_seconds"):
+            assert got[day][f"n_{m}"] == want[day][f"n_{m}"]
+            assert got[day][f"t_{m}"] == pytest.approx(want[day][f"t_{m}"])
