@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from fleetflow import settings
@@ -232,10 +232,15 @@ def stage_lines(
     kept = add_calendar(keep_first(typed, ["dt", "business_key"], ["part_file", "line_no"])).drop(
         "part_file", "line_no"
     )
+    method = settings.QUANTILE_METHOD
     if work_dir is not None:
-        kept.write.mode("overwrite").parquet(work_dir)
+        seen = Observation("kept")
+        kept.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(work_dir)
         kept = kept.sparkSession.read.schema(kept.schema).parquet(work_dir)
-    flagged = add_outlier_flags(kept, by="dt", quantile=quantile, rank_error=rank_error)
+        if method == "auto" and seen.get.get("rows", 0) <= settings.EXACT_GROUP_LIMIT:
+            method = "percentile"  # no day can hold more values than all rows together
+    thresholds = outlier_thresholds(kept, "dt", quantile=quantile, rank_error=rank_error, method=method)
+    flagged = add_outlier_flags(kept, by="dt", thresholds=thresholds)
     return flagged.select(*STAGED_COLUMNS)
 
 
@@ -250,15 +255,21 @@ def stage_raw(
     return stage_lines(select_days(raw, max_days), quantile, rank_error, work_dir)
 
 
-def stage_by_start_day(rows: DataFrame, quantile: float = settings.OUTLIER_QUANTILE) -> DataFrame:
+def stage_by_start_day(
+    rows: DataFrame, quantile: float = settings.OUTLIER_QUANTILE, work_dir: str | None = None
+) -> DataFrame:
     """Stage rows that carry no directory day or arrival order (a foreign export).
 
     The day is the UTC date of the parsed start; rows whose start does not
     parse are dropped.  One row per (day, key) survives; with no arrival order
-    any copy may.  Thresholds are per day over the kept rows.
+    any copy may.  Thresholds are per day over the kept rows, which are
+    written once to ``work_dir`` when one is given.
     """
     typed = add_calendar(type_trips(spread(rows))).where(F.col("trip_date").isNotNull())
     kept = typed.dropDuplicates(["trip_date", "business_key"])
+    if work_dir is not None:
+        kept.write.mode("overwrite").parquet(work_dir)
+        kept = kept.sparkSession.read.schema(kept.schema).parquet(work_dir)
     flagged = add_outlier_flags(kept, by="trip_date", quantile=quantile)
     cols = ["trip_date"] + [c for c in STAGED_COLUMNS if c not in ("dt", "trip_date")]
     return flagged.select(*cols)

@@ -208,8 +208,9 @@ def stage_legacy_export(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the foreign export by start day into a staging layer partitioned by day."""
     prepare(spark)
     legacy = columns.normalize_columns(read_table(spark, folder, "legacy_trips")).drop("export_batch_id")
-    staged = staging.stage_by_start_day(legacy)
-    return write_staging(staged, run_dir(spark, "legacy-staging") + "/staging", by="trip_date")
+    base = run_dir(spark, "legacy-staging")
+    staged = staging.stage_by_start_day(legacy, work_dir=base + "/kept")
+    return write_staging(staged, base + "/staging", by="trip_date")
 
 
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
