@@ -7,7 +7,9 @@ and the daily outlier thresholds are an aggregate joined back by day.
 
 from __future__ import annotations
 
+import datetime
 import math
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -196,22 +198,47 @@ def latest_days(raw: DataFrame, n: int = settings.DAYS_TO_STAGE) -> DataFrame:
     return top.select("dt", F.row_number().over(w).cast("int").alias("recency_rank"), "rows")
 
 
-def latest_day_names(raw: DataFrame, n: int = settings.DAYS_TO_STAGE) -> list[str]:
-    """Names of the ``n`` latest valid days (at most ``n`` strings reach the driver)."""
+_DAY_PATTERN = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+
+
+def _is_calendar_day(name: str) -> bool:
+    """The driver-side twin of ``is_valid_day`` for directory names."""
+    if not _DAY_PATTERN.match(name):
+        return False
+    try:
+        datetime.date.fromisoformat(name)
+    except ValueError:
+        return False
+    return True
+
+
+def latest_day_names(
+    raw: DataFrame, n: int = settings.DAYS_TO_STAGE, candidates: list[str] | None = None
+) -> list[str]:
+    """Names of the ``n`` latest valid days (at most ``n`` strings reach the driver).
+
+    ``candidates`` are day names already known from a directory listing; when
+    given, no data is read to find the days.
+    """
+    if candidates is not None:
+        return sorted([d for d in set(candidates) if _is_calendar_day(d)])[-n:] if n else []
     rows = valid_days(raw).select("dt").distinct().orderBy(F.col("dt").desc()).limit(n).collect()
     return sorted(r["dt"] for r in rows)
 
 
-def select_days(raw: DataFrame, max_days: int | None = settings.DAYS_TO_STAGE) -> DataFrame:
+def select_days(
+    raw: DataFrame, max_days: int | None = settings.DAYS_TO_STAGE, candidates: list[str] | None = None
+) -> DataFrame:
     """Raw lines of the days one staging run processes.
 
     ``max_days`` latest valid days (a literal filter, so a raw layer
-    partitioned by day is pruned), or every valid day when ``max_days`` is None.
+    partitioned by day is pruned), or every valid day when ``max_days`` is
+    None.  ``candidates`` (day directory names) spare reading data to find them.
     """
     valid = valid_days(raw)
     if max_days is None:
         return valid
-    return valid.where(F.col("dt").isin(latest_day_names(raw, max_days)))
+    return valid.where(F.col("dt").isin(latest_day_names(raw, max_days, candidates)))
 
 
 def stage_lines(

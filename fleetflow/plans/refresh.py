@@ -18,7 +18,7 @@ from fleetflow.plans.ingest import IngestResult, run_ingest
 from fleetflow.plans.load import LoadResult, run_load
 from fleetflow.plans.marts import MartsResult, build_marts, export_marts
 from fleetflow.plans.stage import StageResult, run_stage
-from fleetflow.sources.raw_layer import read_raw_layer
+from fleetflow.sources.raw_layer import list_days, read_raw_layer
 
 
 @dataclass
@@ -61,6 +61,14 @@ def raw_lines(layout: Layout, earlier_raw: DataFrame | None, spark) -> DataFrame
     return layer if earlier_raw is None else earlier_raw.select(*layer.columns).unionByName(layer)
 
 
+def candidate_days(layout: Layout, earlier_raw: DataFrame | None, spark) -> list[str]:
+    """Day names of the raw layer's directories plus those of ``earlier_raw`` (one string per day)."""
+    days = set(list_days(spark, layout.raw))
+    if earlier_raw is not None:
+        days |= {r["dt"] for r in earlier_raw.select("dt").distinct().collect() if r["dt"] is not None}
+    return sorted(days)
+
+
 def run_refresh(
     responses: DataFrame,
     state_log: DataFrame | None,
@@ -73,7 +81,12 @@ def run_refresh(
     """Run ingest, stage (latest ``max_days`` days), load, marts and export in order."""
     spark = responses.sparkSession
     ingest = run_ingest(responses, state_log, layout.raw, layout.state, clock, earlier_raw)
-    stage = run_stage(raw_lines(layout, earlier_raw, spark), layout.staging, max_days)
+    stage = run_stage(
+        raw_lines(layout, earlier_raw, spark),
+        layout.staging,
+        max_days,
+        candidate_days=candidate_days(layout, earlier_raw, spark),
+    )
     load = run_load(stage.staged, layout.trips, clock, layout.work, initial_trips)
     marts = build_marts(load.table, layout.marts)
     exported = export_marts(marts, layout.exports)

@@ -47,13 +47,16 @@ def run_stage(
     staging_root: str,
     max_days: int | None = settings.DAYS_TO_STAGE,
     quantile: float = settings.OUTLIER_QUANTILE,
+    candidate_days: list[str] | None = None,
 ) -> StageResult:
     """Stage the latest ``max_days`` valid days of ``raw`` (all when None) into ``staging_root``.
 
     Only the staged days are replaced; other days in the staging layer stay.
     Intermediate rows go to a fresh folder under the session's shared folder.
+    ``candidate_days`` (the raw layer's day directories) spare reading raw
+    data to choose the days.
     """
-    lines = staging.select_days(raw, max_days)
+    lines = staging.select_days(raw, max_days, candidate_days)
     work = run_dir(raw.sparkSession, "stage-work")
     staged = write_staging(staging.stage_lines(lines, quantile, work_dir=work), staging_root)
     days = lines.select("dt").distinct()

@@ -8,6 +8,8 @@ arrival order travels inside the lines and staging orders by it.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,25 @@ def read_raw_layer(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*RAW_SCHEMA.fieldNames())
 
 
+def list_days(spark: SparkSession, root: str) -> list[str]:
+    """Names of the ``dt=`` directories under ``root`` (empty if absent), from a listing only.
+
+    Choosing days this way reads no raw file; the day filter that follows is
+    a literal partition filter, so a run reads only the days it stages.
+    """
+    if not path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("dt="):
+            names.append(unquote(name[3:]))  # Spark escapes partition values as %XX
+    return sorted(names)
+
+
 def next_file_number(existing: DataFrame) -> int:
     """1 + the highest ``part-NNNNN`` number among existing lines (1 when none)."""
     number = F.regexp_extract("part_file", _PART_NUMBER, 1)

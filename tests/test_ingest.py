@@ -92,3 +92,16 @@ def test_missing_start_fails_the_run(spark, tmp_root):
     with pytest.raises(Exception, match="trip_start_timestamp"):
         run_ingest(resp, None, tmp_root + "/raw", tmp_root + "/state", CLOCK)
     assert not (tmp_root and __import__("os").path.exists(tmp_root + "/state"))
+
+
+def test_day_listing_matches_the_written_layer(spark, tmp_root):
+    from fleetflow.operators import staging
+    from fleetflow.sources.raw_layer import list_days
+
+    resp = responses(spark, [(0, 1, 200, page("2024-01-21T10:00:00.000", "2024-01-22T00:30:00-06:00"))])
+    run_ingest(resp, None, tmp_root + "/raw", tmp_root + "/state", CLOCK)
+    days = list_days(spark, tmp_root + "/raw")
+    assert days == ["2024-01-21", "2024-01-22"]
+    raw = read_raw_layer(spark, tmp_root + "/raw")
+    assert staging.latest_day_names(raw, 7, days + ["junk", "2024-02-30"]) == staging.latest_day_names(raw, 7)
+    assert list_days(spark, tmp_root + "/missing") == []
