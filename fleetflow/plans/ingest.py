@@ -47,28 +47,34 @@ def run_ingest(
     ``responses`` are the API responses of the pull (see ``sources.api_pages``
     or the live ``api_paged_scan``); ``state_log`` the cursor log (None or
     empty on a first run); ``earlier_raw`` raw lines kept elsewhere whose file
-    names the new files must follow.  The row count and newest start are
-    observed while writing, so the pages are read once.
+    names the new files must follow.  The row count, newest start and the
+    written files (one entry per page and day) are observed while writing,
+    so the pages are read once; the files go to the layer's manifest.
     """
     spark = responses.sparkSession
     state = incremental.current_state(state_log) if state_log is not None else None
     bound = incremental.start_bound(state, clock, lookback_hours, first_run_days)
     rows = incremental.fetched_rows(api_pages.page_rows(api_pages.delivered_pages(responses)), bound)
 
-    existing = raw_layer.read_raw_layer(spark, raw_root)
-    if earlier_raw is not None:
-        existing = existing.unionByName(earlier_raw.select(*existing.columns))
-    first = raw_layer.next_file_number(existing)
+    first = raw_layer.next_number(spark, raw_root, earlier_raw)
     lines = raw_layer.assign_arrival(rows, first)
 
     seen = Observation("ingest")
-    observed = lines.observe(seen, F.max("start_utc").alias("max_start"), F.count(F.lit(1)).alias("rows"))
+    observed = lines.observe(
+        seen,
+        F.max("start_utc").alias("max_start"),
+        F.count(F.lit(1)).alias("rows"),
+        F.collect_set(F.struct("part_file", "dt")).alias("files"),
+    )
     raw_layer.append_lines(observed, raw_root)
     metrics = seen.get
+    files = [(f["part_file"], f["dt"]) for f in metrics.get("files") or []]
+    if files:
+        raw_layer.record_files(spark.createDataFrame(files, "part_file string, dt string"), raw_root)
 
     values = incremental.next_state_values(metrics.get("max_start"), metrics.get("rows", 0), state, bound, clock)
     record = state_record(spark, values)
     if save_state:
         record.write.mode("append").parquet(state_root)
-    appended = raw_layer.lines_from(raw_layer.read_raw_layer(spark, raw_root), first)
+    appended = raw_layer.read_files(spark, raw_root, files)
     return IngestResult(bound=bound, lines=appended.select("dt", *[c for c in FEED_FIELDS]), state=record)

@@ -17,6 +17,9 @@ from fleetflow.schemas import FEED_FIELDS, RAW_SCHEMA
 from fleetflow.sources.trip_table import path_exists
 
 PART_FILE_FORMAT = "part-%05d.jsonl.gz"
+# Manifest of the files appended to the layer: one row (part_file, dt) per file.  Its
+# folder name starts with an underscore, so readers of the layer skip it.
+MANIFEST = "_files"
 _PART_NUMBER = r"^part-([0-9]+)"
 
 
@@ -51,12 +54,32 @@ def list_days(spark: SparkSession, root: str) -> list[str]:
 
 
 def next_file_number(existing: DataFrame) -> int:
-    """1 + the highest ``part-NNNNN`` number among existing lines (1 when none)."""
+    """1 + the highest ``part-NNNNN`` number among ``existing`` rows' ``part_file`` (1 when none)."""
     number = F.regexp_extract("part_file", _PART_NUMBER, 1)
     top = existing.select(F.max(F.when(number != "", number.cast("long")))).first()[0]
     return 1 + (top or 0)
 
 
+def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The files appended to the layer at ``root`` (empty if none)."""
+    path = f"{root}/{MANIFEST}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "part_file string, dt string")
+    return spark.read.schema("part_file string, dt string").parquet(path)
+
+
+def next_number(spark: SparkSession, root: str, earlier: DataFrame | None = None) -> int:
+    """The next file number of the layer: after its manifest and any ``earlier`` raw lines.
+
+    Reads the manifest (one row per file) and the ``part_file`` column of
+    ``earlier``, never the layer's lines.
+    """
+    names = read_manifest(spark, root).select("part_file")
+    if earlier is not None:
+        names = names.unionByName(earlier.select("part_file"))
+    return next_file_number(names)
+
+
 def assign_arrival(rows: DataFrame, first_number: int) -> DataFrame:
     """Give fetched rows their file and line: one file per (page, day), in page order.
 
@@ -85,7 +108,16 @@ def append_lines(lines: DataFrame, root: str) -> None:
     )
 
 
-def lines_from(raw: DataFrame, first_number: int) -> DataFrame:
-    """Lines whose file number is ``first_number`` or later (what one run appended)."""
-    number = F.regexp_extract("part_file", _PART_NUMBER, 1)
-    return raw.where((number != "") & (number.cast("long") >= first_number))
+def record_files(files: DataFrame, root: str) -> None:
+    """Append (part_file, dt) rows of newly written files to the layer's manifest."""
+    files.select("part_file", "dt").write.mode("append").parquet(f"{root}/{MANIFEST}")
+
+
+def read_files(spark: SparkSession, root: str, files: list[tuple[str, str]]) -> DataFrame:
+    """The lines of the given (part_file, dt) files, reading only their day directories."""
+    if not files:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    days = sorted({dt for _, dt in files})
+    names = sorted({name for name, _ in files})
+    raw = read_raw_layer(spark, root)
+    return raw.where(F.col("dt").isin(days) & F.col("part_file").isin(names))
