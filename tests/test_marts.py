@@ -99,3 +99,19 @@ def test_active_taxis_estimate(spark):
            [(D6, 1, 1.0, 0.0, 60.0, None, "1", "Cash"), (D6, 1, 1.0, 0.0, 60.0, "", "1", "Cash")]
     r = marts.active_taxis_daily(_trip_rows(spark, rows)).first()
     assert r.trips == 3002 and abs(r.active_taxis - 300) <= 15
+
+
+def test_mart_scans_read_only_needed_columns(spark, data_dir):
+    import re
+
+    from fleetflow.sources.tables import read_table
+
+    trips = read_table(spark, data_dir + "/sf0.001", "loaded_trips")
+    for mart, wanted in [(marts.taxi_daily_kpis, {"trip_date", "fare", "tips", "trip_seconds", "taxi_id"}),
+                         (marts.daily_kpis, {"trip_date", "fare", "tips", "trip_seconds"})]:
+        plan = mart(trips)._jdf.queryExecution().executedPlan().toString()
+        schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+        assert schemas, plan
+        for schema in schemas:
+            assert {field.split(":")[0] for field in schema.split(",")} == wanted
+        assert "PythonEval" not in plan and "ArrowEvalPython" not in plan
