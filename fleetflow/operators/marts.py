@@ -85,24 +85,40 @@ def hourly_kpis(trips: DataFrame) -> DataFrame:
     return agg.select("trip_date", F.col("trip_hour").cast("int"), *_fleet_measures())
 
 
-def _productivity(trips: DataFrame, label: str) -> DataFrame:
-    agg = dated(trips).groupBy("trip_date", bucket(label).alias(label)).agg(*_sums())
+def _grouped(trips: DataFrame, label: str, collation: str | None) -> DataFrame:
+    """Sums per (day, label).  With ``collation`` (e.g. ``UNICODE_CI_AI``) labels that
+    differ only in case or accents form one group, shown by its smallest label."""
+    dated_trips = dated(trips)
+    if collation is None:
+        return dated_trips.groupBy("trip_date", bucket(label).alias(label)).agg(*_sums())
+    keyed = dated_trips.withColumn("_label", bucket(label))
+    return keyed.groupBy("trip_date", F.collate("_label", collation).alias("_group")).agg(
+        F.min(F.col("_label").cast("string")).alias(label), *_sums()
+    ).drop("_group")
+
+
+def _productivity(trips: DataFrame, label: str, collation: str | None = None) -> DataFrame:
+    agg = _grouped(trips, label, collation)
     return agg.select("trip_date", label, *_productivity_measures())
 
 
-def taxi_daily_kpis(trips: DataFrame) -> DataFrame:
-    """Productivity per taxi (or ``unknown``) and day."""
-    return _productivity(trips, "taxi_id")
+def taxi_daily_kpis(trips: DataFrame, collation: str | None = None) -> DataFrame:
+    """Productivity per taxi (or ``unknown``) and day; exact ids unless a ``collation`` is given."""
+    return _productivity(trips, "taxi_id", collation)
 
 
-def zone_daily_kpis(trips: DataFrame) -> DataFrame:
+def zone_daily_kpis(trips: DataFrame, collation: str | None = None) -> DataFrame:
     """Productivity per pickup community area (or ``unknown``) and day."""
-    return _productivity(trips, "pickup_community_area")
+    return _productivity(trips, "pickup_community_area", collation)
 
 
-def payment_mix_daily(trips: DataFrame) -> DataFrame:
-    """Trips and revenue per payment type (or ``unknown``) and day."""
-    agg = dated(trips).groupBy("trip_date", bucket("payment_type").alias("payment_type")).agg(*_sums())
+def payment_mix_daily(trips: DataFrame, collation: str | None = None) -> DataFrame:
+    """Trips and revenue per payment type (or ``unknown``) and day.
+
+    Grouping is by exact text; ``collation="UNICODE_CI_AI"`` merges types that
+    differ only in case or accents (``CASH`` and ``Cash``).
+    """
+    agg = _grouped(trips, "payment_type", collation)
     return agg.select(
         "trip_date", "payment_type", F.col("N").cast("bigint").alias("total_trips"), _d("R").alias("total_revenue")
     )

@@ -115,3 +115,12 @@ def test_mart_scans_read_only_needed_columns(spark, data_dir):
         for schema in schemas:
             assert {field.split(":")[0] for field in schema.split(",")} == wanted
         assert "PythonEval" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_case_insensitive_payment_grouping_is_opt_in(spark):
+    rows = [(D6, 1, 1.0, 0.0, 60.0, "T", "1", p) for p in ("Cash", "CASH", "Cash", "Mobile")]
+    exact = {r.payment_type: r.total_trips for r in marts.payment_mix_daily(_trip_rows(spark, rows)).collect()}
+    assert exact == {"Cash": 2, "CASH": 1, "Mobile": 1}
+    folded = {r.payment_type: r.total_trips
+              for r in marts.payment_mix_daily(_trip_rows(spark, rows), collation="UNICODE_CI_AI").collect()}
+    assert folded == {"CASH": 3, "Mobile": 1}
