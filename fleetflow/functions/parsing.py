@@ -43,11 +43,6 @@ def strip(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
-def is_plain_number(c: Column | str) -> Column:
-    """True when the trimmed text is a plain decimal number (NaN, n/a, $1 are not)."""
-    return plain_number(c).isNotNull()
-
-
 def parse_number_trimmed(text: Column) -> Column:
     """Already-trimmed text as a double when it is a plain decimal number, else NULL.
 
@@ -66,11 +61,6 @@ def plain_number(c: Column | str) -> Column:
     return parse_number_trimmed(strip(c))
 
 
-def is_iso_datetime(c: Column | str) -> Column:
-    """True when the trimmed text has the shape of an ISO-8601 date-time."""
-    return strip(c).rlike(ISO_DATETIME)
-
-
 def iso_timestamp(c: Column | str) -> Column:
     """Parse ISO-8601 text as a UTC timestamp; naive text is taken as UTC.
 

@@ -35,9 +35,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as one Parquet table at ``path``, replacing an earlier version."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def append_table(df: DataFrame, path: str) -> DataFrame:
-    """Append ``df`` to the Parquet table at ``path`` and return the whole table."""
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
