@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow import settings
-from fleetflow.functions.keys import business_key
-from fleetflow.functions.parsing import iso_timestamp, plain_number
 from fleetflow.operators import columns, marts, quality, staging
 from fleetflow.operators.partitioning import spread
 from fleetflow.plans import marts as plan_marts
@@ -45,17 +43,7 @@ def _trips(spark: SparkSession, folder: str) -> DataFrame:
 def business_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The business key of every raw line: part_file, line_no, business_key."""
     prepare(spark)
-    raw = spread(_raw(spark, folder))
-    key = business_key(
-        iso_timestamp("trip_start_timestamp"),
-        iso_timestamp("trip_end_timestamp"),
-        "taxi_id",
-        "pickup_community_area",
-        "dropoff_community_area",
-        plain_number("trip_miles"),
-        plain_number("fare"),
-    )
-    return raw.select("part_file", "line_no", key.alias("business_key"))
+    return staging.add_business_key(spread(_raw(spark, folder))).select("part_file", "line_no", "business_key")
 
 
 def latest_partitions(spark: SparkSession, folder: str) -> DataFrame:
