@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetflow import settings
 from fleetflow.operators import incremental
 from fleetflow.schemas import FEED_FIELDS, STATE_SCHEMA
+from fleetflow.session import run_dir
 from fleetflow.sources import api_pages, raw_layer
 
 
@@ -55,6 +56,11 @@ def run_ingest(
     state = incremental.current_state(state_log) if state_log is not None else None
     bound = incremental.start_bound(state, clock, lookback_hours, first_run_days)
     rows = incremental.fetched_rows(api_pages.page_rows(api_pages.delivered_pages(responses)), bound)
+    # Parse the page bodies once: numbering the files and writing the lines both read this
+    # copy, and a missing start fails the run here, before the raw layer is touched.
+    work = run_dir(spark, "ingest-work")
+    rows.write.parquet(work)
+    rows = spark.read.parquet(work)
 
     first = raw_layer.next_number(spark, raw_root, earlier_raw)
     lines = raw_layer.assign_arrival(rows, first)

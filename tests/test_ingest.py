@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,7 +92,8 @@ def test_missing_start_fails_the_run(spark, tmp_root):
     resp = responses(spark, [(0, 1, 200, body)])
     with pytest.raises(Exception, match="trip_start_timestamp"):
         run_ingest(resp, None, tmp_root + "/raw", tmp_root + "/state", CLOCK)
-    assert not (tmp_root and __import__("os").path.exists(tmp_root + "/state"))
+    # Neither the raw layer nor the cursor was written.
+    assert not os.path.exists(tmp_root + "/state") and not os.path.exists(tmp_root + "/raw")
 
 
 def test_day_listing_matches_the_written_layer(spark, tmp_root):
