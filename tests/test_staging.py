@@ -88,6 +88,9 @@ def test_staging_plan_has_no_python_and_prunes_days(spark, data_dir):
     plan = staging.stage_raw(raw)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "WindowGroupLimit" in plan
+    # The seven chosen days reach the scan as a pushed filter.
+    days = staging.latest_day_names(raw)
+    assert f"PushedFilters: [In(dt, [{','.join(days)}])" in plan
 
 
 @pytest.mark.parametrize("method", ["banded", "percentile", "auto"])
