@@ -127,11 +127,12 @@ def payment_mix_daily(trips: DataFrame, collation: str | None = None) -> DataFra
 def top_n(mart: DataFrame, label: str, n: int) -> DataFrame:
     """The ``n`` highest-revenue rows of each day: trip_date, rank, label, total_revenue.
 
-    ``row_number`` gives ranks without gaps or repeats; ties take any order.
-    Spark limits each day to ``n`` rows on every partition before the
-    shuffle, so a day moves at most ``n`` rows per partition.
+    ``row_number`` gives ranks without gaps or repeats; equal revenues are
+    ordered by label so that reruns rank them the same way.  Spark limits
+    each day to ``n`` rows on every partition before the shuffle, so a day
+    moves at most ``n`` rows per partition.
     """
-    w = Window.partitionBy("trip_date").orderBy(F.col("total_revenue").desc())
+    w = Window.partitionBy("trip_date").orderBy(F.col("total_revenue").desc(), F.col(label).asc())
     ranked = mart.select("trip_date", label, "total_revenue", F.row_number().over(w).alias("rank"))
     return ranked.where(F.col("rank") <= n).select(
         "trip_date", F.col("rank").cast("int"), label, "total_revenue"
