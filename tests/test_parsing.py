@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
+from hypothesis import given
+from hypothesis import settings as hsettings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetflow.functions import parsing
@@ -85,3 +89,27 @@ def test_to_boolean_by_type(spark, dtype, values, expected):
 )
 def test_snake_case(name, expected):
     assert snake_case(name) == expected
+
+
+def _python_plain_number(text):
+    """The rule in plain Python: trimmed text of digits with an optional sign and point."""
+    if text is None:
+        return None
+    t = text.strip()
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t, flags=re.ASCII):
+        return None
+    return float(t)
+
+
+_ODD_TEXT = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list("0123456789.+-eE $nNaI ") + ["\t", "\n", " ", "　"]), max_size=8),
+    st.decimals(allow_nan=False, allow_infinity=False, places=3).map(str),
+)
+
+
+@hsettings(max_examples=30, deadline=None)
+@given(st.lists(_ODD_TEXT, min_size=1, max_size=40))
+def test_plain_number_matches_the_rule(spark, texts):
+    got = [r[0] for r in one_column(spark, texts).select(parsing.plain_number("v")).collect()]
+    assert got == [_python_plain_number(t) for t in texts]
