@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from fleetflow.llm.batches import arrow_type, text_chunks
+from fleetflow.llm.piece_cache import PieceCache
 from fleetflow.llm.pretokens import split_texts
 
-CACHED_PIECES = 1_000_000
 FEW_PARTS = 48
 NO_RANK = 1 << 40
 
@@ -122,50 +122,20 @@ def merge_with_heap(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class PieceCache:
-    """Ids of the pre-tokens seen so far, as one flat array; it starts anew when it is full."""
+class ByteVocabulary:
+    """Ranks, merges and byte sizes of a vocabulary, with a cache of encoded pre-tokens."""
 
     def __init__(self, blob: bytes):
         self.ranks = read_ranks(blob)
-        self.merger = PairMerger(self.ranks)
         self.token_bytes = {rank: token for token, rank in self.ranks.items()}
         self.token_sizes = np.zeros(max(self.token_bytes, default=0) + 1, np.uint32)
         self.token_sizes[list(self.token_bytes)] = [len(t) for t in self.token_bytes.values()]
-        self.clear()
-
-    def clear(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.flat, self.used = np.empty(1 << 16, np.uint32), 0
-        self.first = np.zeros(CACHED_PIECES + 1, np.int64)
-
-    def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the pieces in a row, and how many each piece has."""
-        places = list(map(self.places.get, pieces))
-        new = list(dict.fromkeys(p for p, at in zip(pieces, places) if at is None)) if None in places else []
-        if len(self.places) + len(new) > CACHED_PIECES:
-            self.clear()
-            new = list(dict.fromkeys(pieces))
-            self.first = np.zeros(max(CACHED_PIECES, len(new)) + 1, np.int64)
-        found: list[int] = []
-        for piece, ids in zip(new, self.merger.merge(new)):
-            found += ids
-            self.first[len(self.places) + 1] = self.used + len(found)
-            self.places[piece] = len(self.places)
-        if self.used + len(found) > len(self.flat):
-            self.flat = np.concatenate([self.flat[: self.used], np.empty(self.used + 2 * len(found), np.uint32)])
-        self.flat[self.used : self.used + len(found)] = found
-        self.used += len(found)
-
-        at = np.array(list(map(self.places.__getitem__, pieces)) if new else places, np.int64)
-        counts = self.first[at + 1] - self.first[at]
-        ends = np.cumsum(counts)
-        shift = np.repeat(self.first[at] - (ends - counts), counts)
-        return self.flat[shift + np.arange(len(shift))], counts
+        self.cache = PieceCache(PairMerger(self.ranks).merge)
 
 
 @lru_cache(maxsize=2)
-def _cache_of(blob: bytes) -> PieceCache:
-    return PieceCache(blob)
+def vocabulary_of(blob: bytes) -> ByteVocabulary:
+    return ByteVocabulary(blob)
 
 
 def encode_documents(documents: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -180,12 +150,12 @@ def encode_documents(documents: DataFrame, ranks_path: str, id_column: str = "do
     blob = Path(ranks_path).read_bytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _cache_of(blob)
+        vocabulary = vocabulary_of(blob)
         for keys, texts in text_chunks(batches):
             pieces, per_text = split_texts(texts)
-            ids, counts = cache.encode(pieces)
+            ids, counts = vocabulary.cache.encode(pieces)
             ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum(per_text)].tolist()
-            sizes = cache.token_sizes[ids].astype(np.int64)
+            sizes = vocabulary.token_sizes[ids].astype(np.int64)
             starts = np.cumsum(sizes) - sizes
             bounds = list(zip([0, *ends], ends))
             out_ids = [ids[a:b].tobytes() for a, b in bounds]
@@ -206,7 +176,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str, id_column: str = "doc_
     blob = Path(ranks_path).read_bytes()
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _cache_of(blob).token_bytes
+        tokens = vocabulary_of(blob).token_bytes
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetflow.llm import byte_bpe
+from fleetflow.llm import byte_bpe, fingerprints, packing, quality
 
 
 def _tokenizer(name: str) -> str:
@@ -23,3 +23,20 @@ def token_ids(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 2048."""
+    pieces = packing.document_pieces(spark.read.parquet(f"{tables}/documents.parquet"), _tokenizer("word_bpe_49k.json"))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(pieces, ["doc_id", "piece"])
+
+
+def quality_ratings(spark: SparkSession, tables: str) -> DataFrame:
+    """Text measures and the keep-or-drop verdict for every document."""
+    return quality.rate_documents(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet"))
+
+
+def order_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Order-sensitive fingerprints of every document and of an edited version of it."""
+    return fingerprints.compare_edited(spark.read.parquet(f"{tables}/documents.parquet"))
