@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetflow.llm import byte_bpe, fingerprints, packing, quality
+from fleetflow.llm.near_duplicates import group_near_duplicates
 
 
 def _tokenizer(name: str) -> str:
@@ -40,3 +41,8 @@ def quality_ratings(spark: SparkSession, tables: str) -> DataFrame:
 def order_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Order-sensitive fingerprints of every document and of an edited version of it."""
     return fingerprints.compare_edited(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles."""
+    return group_near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), shingle_words=4)
