@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetflow.llm import byte_bpe, fingerprints, packing, quality
 from fleetflow.llm.near_duplicates import group_near_duplicates
+from fleetflow.llm.surrogates import replace_personal_data
 
 
 def _tokenizer(name: str) -> str:
@@ -46,3 +47,9 @@ def order_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
     return group_near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), shingle_words=4)
+
+
+def surrogate_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet")
+    return replace_personal_data(documents, "corpus").select("doc_id", "text", "n_replaced")
