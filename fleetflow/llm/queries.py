@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetflow.llm import byte_bpe, fingerprints, packing, quality
+from fleetflow.llm.main_text import extract_main_text
 from fleetflow.llm.near_duplicates import group_near_duplicates
 from fleetflow.llm.surrogates import replace_personal_data
 
@@ -53,3 +54,9 @@ def surrogate_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     documents = spark.read.parquet(f"{tables}/documents.parquet")
     return replace_personal_data(documents, "corpus").select("doc_id", "text", "n_replaced")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    pages = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
