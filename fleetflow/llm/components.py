@@ -2,22 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, functions as F
 
-
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Checkpoint a table in the folder that ``spark.checkpoint.dir`` names.
-
-    Only a local session without that setting gets a temporary folder.
-    """
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-    return rows.checkpoint()
+from fleetflow.llm.shared_folder import cut_lineage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

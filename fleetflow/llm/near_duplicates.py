@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from fleetflow.llm.batches import arrow_type, text_chunks
-from fleetflow.llm.components import connected_components, cut_lineage
+from fleetflow.llm.components import connected_components
+from fleetflow.llm.shared_folder import cut_lineage
 from fleetflow.llm.words import STEP, mix, shingles, words_of
 
 KEPT_HASHES = 32

@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetflow.llm import byte_bpe, fingerprints, packing, quality
+from fleetflow.llm.likelihood import score_documents
 from fleetflow.llm.main_text import extract_main_text
 from fleetflow.llm.near_duplicates import group_near_duplicates
+from fleetflow.llm.sharding import assign_shards
 from fleetflow.llm.surrogates import replace_personal_data
+from fleetflow.llm.token_counts import count_tokens
 
 
 def _tokenizer(name: str) -> str:
@@ -60,3 +63,18 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page."""
     pages = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url", "html")
     return extract_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """Language-model and word-count scores of every document."""
+    return score_documents(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Words and tokens in every document."""
+    return count_tokens(spark.read.parquet(f"{tables}/documents.parquet"), _tokenizer("piece_bpe_32k.model"))
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the one of 64 shards that it belongs to."""
+    return assign_shards(spark.read.parquet(f"{tables}/documents.parquet"), [f"shard-{i:02}" for i in range(64)], ["doc_id"])

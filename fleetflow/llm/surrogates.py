@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from fleetflow.llm.components import cut_lineage
+from fleetflow.llm.shared_folder import cut_lineage
 
 # Each pattern says where it may begin, so that no text is read again from every letter of a long word.
 PATTERNS = {
