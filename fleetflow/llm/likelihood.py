@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from fleetflow.llm.batches import arrow_type, text_chunks
+from fleetflow.llm.sampling import bounded_sample
 from fleetflow.llm.shared_folder import cut_lineage
 from fleetflow.llm.gated_model import CLASSES, SLOTS, GatedModel
 from fleetflow.llm.words import STEP, mix, words_of
@@ -91,6 +92,18 @@ class Vocabulary:
         return keys % CLASSES * SLOTS + np.where(known, self.slots[at], 0), np.where(known, self.times[at], 0)
 
 
+def _least_times(counts: DataFrame, most: int) -> int:
+    """The count from which on there are at most ``most`` words."""
+    words = 0
+    least = 1
+    for times, of_them in sorted(map(tuple, counts.groupBy("times").count().collect()), reverse=True):
+        words += of_them
+        if words > most:
+            return times + 1
+        least = times
+    return least
+
+
 def score_documents(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     sampled_documents: int = SAMPLED_DOCUMENTS, frequent_words: int = FREQUENT_WORDS,
@@ -98,9 +111,9 @@ def score_documents(
     """Log10 probability of every whole text by a gated recurrent model, beside a word-count score.
 
     Word counts come from all documents that are not held out.  The recurrent part is trained on
-    ``sampled_documents`` of those, the ones of smallest hashed id; it predicts
+    at most ``sampled_documents`` of those, chosen by hashed id; it predicts
     frequent words one by one and the other words' class, inside which counts
-    decide.  Counts of ``frequent_words`` words go along with the tasks; those of all
+    decide.  Counts of up to ``frequent_words`` words go along with the tasks; those of all
     other words are joined.
 
     Returns ``id_column``, ``held_out``, ``n_tokens`` (words and one end),
@@ -114,13 +127,13 @@ def score_documents(
     by_class = np.zeros((2, CLASSES))
     for number, times, words in counts.groupBy(classes).agg(F.sum("times"), F.count("*")).collect():
         by_class[:, number] = times, words
-    frequent = counts.orderBy(F.desc("times"), "key").limit(frequent_words).toPandas()
+    frequent = counts.where(F.col("times") >= _least_times(counts, frequent_words)).toPandas()
     vocabulary = Vocabulary(frequent["key"].to_numpy(np.int64), frequent["times"].to_numpy(np.int64), *by_class)
     tokens, words = by_class.sum(axis=1)
 
     model = GatedModel.new(vocabulary.slot_times)
     learnt = F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % 7 != 2, F.lit(True))
-    sample = rows.where(learnt).orderBy(F.xxhash64("id"), "id", "text").limit(sampled_documents).collect()
+    sample = sorted(bounded_sample(rows.where(learnt), sampled_documents, ["id"]).collect(), key=lambda row: (zlib.crc32(str(row.id).encode()), row.text or ""))
     if sample:
         keys, ends = token_keys([row.text or "" for row in sample])
         model.train(vocabulary.look_up(keys)[0], ends)
