@@ -18,6 +18,7 @@ from fleetflow.llm.piece_cache import PieceCache
 
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 256
+WORDS_AT_ONCE = 2000
 
 
 @lru_cache(maxsize=2)
@@ -27,7 +28,21 @@ def _word_cache(tokenizer_json: str) -> PieceCache:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    return PieceCache(lambda words: [e.ids for e in tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)])
+    encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    border = encode("\0")
+
+    def encode_words(words: list[bytes]) -> list[list[int]]:
+        """Ids of each word; many words are encoded as one text, with a zero character between them."""
+        found: list[list[int]] = []
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            part = [w.decode() for w in words[start : start + WORDS_AT_ONCE]]
+            ids = encode(" \0 ".join(part))
+            cuts = [-1, *np.flatnonzero(np.array(ids) == border[0]).tolist(), len(ids)]
+            whole = len(border) == 1 and len(cuts) == len(part) + 1  # no word holds a zero itself
+            found += [ids[a + 1 : b] for a, b in zip(cuts, cuts[1:])] if whole else map(encode, part)
+        return found
+
+    return PieceCache(encode_words)
 
 
 def document_pieces(
