@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import re
-
-_CAPITALISED_WORD = re.compile(r"(.)([A-Z][a-z]+)")
-_LOWER_THEN_UPPER = re.compile(r"([a-z0-9])([A-Z])")
-_NOT_ALNUM = re.compile(r"[^a-z0-9]+")
+from string import ascii_lowercase, ascii_uppercase, digits
 
 
 def snake_case(name: str) -> str:
     """Snake-case a column name.
 
-    Trim; put an underscore before each capitalised word that does not start
-    the name and between a lower-case letter or digit and a capital;
-    lower-case; collapse runs outside ``a-z0-9`` to one underscore; strip
-    outer underscores.  ``TripStartTimestamp`` -> ``trip_start_timestamp``,
-    ``taxiID`` -> ``taxi_id``, ``Trip Total ($)`` -> ``trip_total``.
+    A capital starts a word if a small letter follows it, or if a small letter
+    or a digit precedes it.  Words are lower-cased and joined by underscores,
+    and so are the parts between other signs.  ``TripStartTimestamp`` ->
+    ``trip_start_timestamp``, ``taxiID`` -> ``taxi_id``, ``Trip Total ($)`` ->
+    ``trip_total``.
     """
-    text = _CAPITALISED_WORD.sub(r"\1_\2", name.strip())
-    text = _LOWER_THEN_UPPER.sub(r"\1_\2", text).lower()
-    return _NOT_ALNUM.sub("_", text).strip("_")
+    spaced = []
+    for before, letter, after in zip(" " + name, name, name[1:] + " "):
+        if letter in ascii_uppercase and (after in ascii_lowercase or before in ascii_lowercase + digits):
+            spaced.append(" ")
+        small = letter.lower()
+        spaced.append(small if small in ascii_lowercase + digits else " ")
+    return "_".join("".join(spaced).split())

@@ -12,6 +12,9 @@ one partial row per partition, not its trips.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,21 +22,25 @@ from pyspark.sql import types as T
 from fleetflow import settings
 from fleetflow.functions.parsing import nan_to_null
 
-# Exact type for sums of money and seconds (values up to 1e20, 10 decimals).
+# Exact type for sums of money and seconds; values from LARGE on are added as doubles.
 MONEY = T.DecimalType(30, 10)
+LARGE = 1e15
 
 
-def _exact(c: str | Column) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(nan_to_null(c).cast(MONEY), F.lit(0).cast(MONEY))
+def _total(*measures: str) -> Column:
+    """Sum of the measures over all rows: exact and free of row order, whatever size a stray value has."""
+    values = [F.coalesce(nan_to_null(F.col(m)), F.lit(0.0)) for m in measures]
+    exact = [F.when(F.abs(v) < LARGE, v).otherwise(F.lit(0.0)).cast(MONEY) for v in values]
+    large = [F.when(F.abs(v) < LARGE, F.lit(0.0)).otherwise(v) for v in values]
+    return F.sum(reduce(add, exact)).cast("double") + F.sum(reduce(add, large))
 
 
 def _sums() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("N"),
-        F.sum(_exact("fare") + _exact("tips")).alias("R"),
-        F.sum(_exact("trip_seconds")).alias("S"),
-        F.sum(_exact("tips")).alias("T"),
+        _total("fare", "tips").alias("R"),
+        _total("trip_seconds").alias("S"),
+        _total("tips").alias("T"),
     ]
 
 
@@ -142,7 +149,7 @@ def top_n(mart: DataFrame, label: str, n: int) -> DataFrame:
 def top_share_sum(mart: DataFrame, label: str, n: int, name: str) -> DataFrame:
     """Per day, the revenue sum of its ``n`` highest-revenue rows."""
     return top_n(mart, label, n).groupBy("trip_date").agg(
-        F.sum(F.col("total_revenue").cast(MONEY)).cast("double").alias(name)
+        _total("total_revenue").alias(name)
     )
 
 
@@ -187,7 +194,7 @@ def payment_mix_share(payment_mart: DataFrame) -> DataFrame:
     """
     totals = payment_mart.groupBy("trip_date").agg(
         F.sum("total_trips").alias("_day_trips"),
-        F.sum(F.col("total_revenue").cast(MONEY)).alias("_day_revenue"),
+        _total("total_revenue").alias("_day_revenue"),
     )
     j = payment_mart.join(totals, "trip_date", "left")
     return j.select(
@@ -210,7 +217,7 @@ def reconciliation(daily: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
     for name, mart in marts.items():
         s = mart.groupBy("trip_date").agg(
             F.sum("total_trips").alias("_trips"),
-            F.sum(F.col("total_revenue").cast(MONEY)).alias("_revenue"),
+            _total("total_revenue").alias("_revenue"),
         ).withColumn("mart", F.lit(name))
         sums = s if sums is None else sums.unionByName(s)
     names = F.array(*[F.lit(n) for n in marts])

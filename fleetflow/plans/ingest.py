@@ -53,6 +53,8 @@ def run_ingest(
     so the pages are read once; the files go to the layer's manifest.
     """
     spark = responses.sparkSession
+    if lost := api_pages.lost_pages(responses):
+        raise ValueError(f"no attempt delivered the pages at offsets {lost}; the cursor stays")
     state = incremental.current_state(state_log) if state_log is not None else None
     bound = incremental.start_bound(state, clock, lookback_hours, first_run_days)
     rows = incremental.fetched_rows(api_pages.page_rows(api_pages.delivered_pages(responses)), bound)

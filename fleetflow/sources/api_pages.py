@@ -29,15 +29,22 @@ def delivered_pages(responses: DataFrame) -> DataFrame:
     return ok.join(winners, ["page_offset", "attempt"], "left_semi")
 
 
+def lost_pages(responses: DataFrame) -> list[int]:
+    """Up to ten offsets that no attempt delivered."""
+    delivered = responses.groupBy("page_offset").agg(F.max(F.col("http_status") == 200).alias("delivered"))
+    return [row[0] for row in delivered.where("NOT delivered").select("page_offset").limit(10).collect()]
+
+
 def page_rows(pages: DataFrame) -> DataFrame:
     """One row per trip object of the pages: ``page_offset``, ``page_pos`` (from 0) and the fields.
 
     Fields absent from an object are NULL; the nested pickup point is kept as
-    compact JSON text.  Parsing and exploding stay within each page's task.
+    compact JSON text.  A body that is cut off or no JSON array fails the read,
+    so that no page is lost unseen.  Parsing and exploding stay within each page's task.
     """
-    exploded = pages.select(
-        "page_offset", F.posexplode(F.from_json("body", PAGE_BODY_SCHEMA)).alias("page_pos", "trip")
-    )
+    broken = F.raise_error(F.concat(F.lit("no JSON array in the page at offset "), F.col("page_offset").cast("string")))
+    trips = F.coalesce(F.from_json("body", PAGE_BODY_SCHEMA, {"mode": "FAILFAST"}), broken.cast(PAGE_BODY_SCHEMA))
+    exploded = pages.select("page_offset", F.posexplode(trips).alias("page_pos", "trip"))
     return exploded.select("page_offset", "page_pos", *[F.col(f"trip.{f}").alias(f) for f in FEED_FIELDS])
 
 

@@ -10,17 +10,20 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetflow.schemas import FEED_FIELDS, RAW_SCHEMA
 from fleetflow.sources.trip_table import path_exists
 
+# File names sort by number: past five digits, a letter puts them after all earlier ones.
 PART_FILE_FORMAT = "part-%05d.jsonl.gz"
+LATER_PART_FILE_FORMAT = "part-n%012d.jsonl.gz"
+SHORT_NUMBERS = 100_000
 # Manifest of the files appended to the layer: one row (part_file, dt) per file.  Its
 # folder name starts with an underscore, so readers of the layer skip it.
 MANIFEST = "_files"
-_PART_NUMBER = r"^part-([0-9]+)"
+_PART_NUMBER = r"^part-n?([0-9]+)"
 
 
 def read_raw_layer(spark: SparkSession, root: str) -> DataFrame:
@@ -53,6 +56,13 @@ def list_days(spark: SparkSession, root: str) -> list[str]:
     return sorted(names)
 
 
+def part_file_name(number: Column) -> Column:
+    """File name of a number; it sorts after the names of all smaller numbers."""
+    return F.when(number < SHORT_NUMBERS, F.format_string(PART_FILE_FORMAT, number)).otherwise(
+        F.format_string(LATER_PART_FILE_FORMAT, number)
+    )
+
+
 def next_file_number(existing: DataFrame) -> int:
     """1 + the highest ``part-NNNNN`` number among ``existing`` rows' ``part_file`` (1 when none)."""
     number = F.regexp_extract("part_file", _PART_NUMBER, 1)
@@ -89,10 +99,8 @@ def assign_arrival(rows: DataFrame, first_number: int) -> DataFrame:
     numbered within each page and day, at most one page of rows per group.
     """
     files = rows.select("page_offset", "dt").distinct()
-    numbered = files.withColumn(
-        "part_file",
-        F.format_string(PART_FILE_FORMAT, F.lit(first_number - 1) + F.row_number().over(Window.orderBy("page_offset", "dt"))),
-    )
+    number = F.lit(first_number - 1) + F.row_number().over(Window.orderBy("page_offset", "dt"))
+    numbered = files.withColumn("part_file", part_file_name(number))
     line = F.row_number().over(Window.partitionBy("page_offset", "dt").orderBy("page_pos"))
     return rows.join(numbered, ["page_offset", "dt"]).withColumn("line_no", line.cast("long"))
 

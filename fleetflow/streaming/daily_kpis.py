@@ -1,8 +1,8 @@
 """Daily fleet KPIs maintained from the raw stream.
 
 Each batch adds the first copies it brings (per day and key, typed as in
-staging) to a first-copy table, then recomputes the KPIs of the trip dates
-those copies touch from that table and replaces just those dates in the KPI
+staging) to a first-copy table, then recomputes the KPIs of the batch's trip
+dates from that table, so a batch replayed after a stop brings them up to date, and replaces just those dates in the KPI
 table.  Later copies never change a day; a day is final when the stream ends.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.operators import marts
-from fleetflow.operators.staging import add_calendar, type_trips
+from fleetflow.operators.staging import add_calendar, type_trips, valid_days
 from fleetflow.sources.trip_table import path_exists
 from fleetflow.streaming.stage_dedupe import new_first_copies
 
@@ -31,7 +31,7 @@ def kpi_handler(copies_root: str, kpi_root: str) -> Callable[[DataFrame, int], N
         new.write.mode("append").partitionBy("dt").parquet(copies_root)
         if not path_exists(spark, copies_root):
             return
-        dates = [r["trip_date"] for r in new.select("trip_date").where("trip_date IS NOT NULL").distinct().collect()]
+        dates = [r["trip_date"] for r in valid_days(typed).select("trip_date").where("trip_date IS NOT NULL").distinct().collect()]
         if not dates:
             return
         copies = spark.read.parquet(copies_root).where(F.col("trip_date").isin(dates))

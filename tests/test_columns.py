@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from fleetflow.functions.naming import snake_case
 from fleetflow.operators.columns import normalize_columns, union_by_name
 from fleetflow.operators.staging import stage_by_start_day
 
@@ -29,3 +30,9 @@ def test_foreign_export_staging_drops_repeats_and_bad_starts(spark):
     staged = stage_by_start_day(normalize_columns(spark.createDataFrame(rows, cols)))
     assert sorted(r.trip_id for r in staged.collect()) == ["1", "3"]
     assert staged.columns[0] == "trip_date"
+
+
+def test_names_in_snake_case():
+    names = {"TripStartTimestamp": "trip_start_timestamp", "taxiID": "taxi_id", "exportBatchID": "export_batch_id",
+             " Trip Total ($) ": "trip_total", "HTTPServer2Go": "http_server2_go", "already_snake": "already_snake", "": ""}
+    assert {name: snake_case(name) for name in names} == names

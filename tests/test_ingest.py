@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetflow.operators import incremental
 from fleetflow.plans.ingest import run_ingest
 from fleetflow.sources import api_pages
-from fleetflow.sources.raw_layer import read_raw_layer
+from fleetflow.sources.raw_layer import part_file_name, read_raw_layer
 
 UTC = dt.timezone.utc
 CLOCK = dt.datetime(2024, 1, 31, tzinfo=UTC)
@@ -107,3 +107,18 @@ def test_day_listing_matches_the_written_layer(spark, tmp_root):
     raw = read_raw_layer(spark, tmp_root + "/raw")
     assert staging.latest_day_names(raw, 7, days + ["junk", "2024-02-30"]) == staging.latest_day_names(raw, 7)
     assert list_days(spark, tmp_root + "/missing") == []
+
+
+def test_lost_or_broken_pages_stop_the_run(spark, tmp_root):
+    whole = page("2024-01-30T10:00:00.000")
+    for body, status in ((whole[:-9], 200), ("null", 200), ("<html>busy</html>", 503)):
+        pull = responses(spark, [(0, 1, 200, whole), (5000, 1, status, body)])
+        with pytest.raises(Exception, match="page|JSON|json"):
+            run_ingest(pull, None, tmp_root + "/raw", tmp_root + "/state", CLOCK)
+    assert not os.path.exists(tmp_root + "/raw") and not os.path.exists(tmp_root + "/state")
+
+
+def test_file_names_sort_by_number(spark):
+    numbers = [1, 99_999, 100_000, 100_001, 12_345_678]
+    names = [r[0] for r in spark.createDataFrame([(n,) for n in numbers], "n long").select(part_file_name(F.col("n"))).collect()]
+    assert names == sorted(names) and len(set(names)) == 5

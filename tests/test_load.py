@@ -71,19 +71,18 @@ def test_rerun_changes_nothing(spark, tmp_root):
     assert second.audit.first().inserted == 0
 
 
-def test_later_day_wins_and_moved_keys_do_not_double(spark):
-    schema = TRIP_TABLE_SCHEMA
-    target = spark.createDataFrame([], schema)
+def test_later_day_wins_and_moved_keys_do_not_double(spark, tmp_root):
     base = {c: None for c in TRIP_COLUMNS}
-    old = dict(base, business_key="k1", trip_date=None, fare=1.0)  # stored without a date
-    target = spark.createDataFrame([tuple(old[c] for c in TRIP_COLUMNS)], schema)
+    old = dict(base, business_key="k1", trip_date=None, fare=1.0)  # the only row stored without a date
+    path = tmp_root + "/trips"
+    trip_table.create_trip_table(spark, path, spark.createDataFrame([tuple(old[c] for c in TRIP_COLUMNS)], TRIP_TABLE_SCHEMA))
     batch = spark.createDataFrame(
         [("k1", dt.date(2024, 1, 6), 2.0, "2024-01-06"), ("k1", dt.date(2024, 1, 6), 3.0, "2024-01-07")],
         "business_key string, trip_date date, fare double, dt string",
     )
-    conformed = load.conform(batch, keep=("dt",))
-    rows = load.keyed_upsert(target, conformed, CLOCK).collect()
-    assert len(rows) == 1 and rows[0].fare == 3.0
+    table, growth = trip_table.upsert(spark, path, load.conform(batch, keep=("dt",)), CLOCK, tmp_root + "/work")
+    rows = table.collect()
+    assert len(rows) == 1 and rows[0].fare == 3.0 and growth == 0
 
 
 def test_schema_evolution_in_place(spark, tmp_root):

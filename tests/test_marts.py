@@ -124,3 +124,10 @@ def test_case_insensitive_payment_grouping_is_opt_in(spark):
     folded = {r.payment_type: r.total_trips
               for r in marts.payment_mix_daily(_trip_rows(spark, rows), collation="UNICODE_CI_AI").collect()}
     assert folded == {"CASH": 3, "Mobile": 1}
+
+
+def test_a_stray_huge_fare_stops_no_mart(spark):
+    day = dt.date(2024, 1, 6)
+    trips = spark.createDataFrame([(day, 1e21, 0.0, 60.0), (day, 5.0, 1.0, 60.0)], "trip_date date, fare double, tips double, trip_seconds double")
+    row = marts.daily_kpis(trips).first()
+    assert row.total_trips == 2 and row.total_revenue == 1e21 and row.total_trip_seconds == 120

@@ -70,3 +70,30 @@ def test_stream_load_equals_batch_upsert(spark, tmp_root):
     assert got == want
     tips = {r.trip_id: r.tips for r in trip_table.read_trip_table(spark, table).collect()}
     assert tips["tpart-00001.jsonl.gz-2"] is None  # the re-delivered copy with a tip does not win
+
+
+def arrive_in_order(spark, feed, root, handler, days):
+    for day in days:
+        feed.where(F.col("dt") == day).select("dt", "part_file", "line_no", *FEED_FIELDS).write.mode("append").partitionBy("dt").json(root + "/landing")
+        run_available(read_raw_stream(spark, root + "/landing"), handler, root + "/checkpoint")
+
+
+def test_later_day_wins_when_the_earlier_arrives_last(spark, tmp_root):
+    same = ("2024-01-06T10:00:00", None, "A", "5", "6", "3", "12")
+    feed = raw_rows(spark, [trip("2024-01-06", "part-00001.jsonl.gz", 1, *same, "6", "300", "Cash"),
+                            trip("2024-01-07", "part-00002.jsonl.gz", 1, *same, "7", "300", "Cash")])
+    table = tmp_root + "/trips"
+    trip_table.create_trip_table(spark, table, None)
+    handler = incremental_load.load_handler(tmp_root + "/seen", tmp_root + "/staging", table, tmp_root + "/work", CLOCK)
+    arrive_in_order(spark, feed, tmp_root, handler, ["2024-01-07", "2024-01-06"])
+    assert [r.tips for r in trip_table.read_trip_table(spark, table).collect()] == [7.0]
+
+
+def test_kpis_tell_tiny_distances_apart_and_recover_from_a_stop(spark, tmp_root):
+    start = ("2024-01-06T10:00:00", None, "A", "5", "6")
+    feed = raw_rows(spark, [trip("2024-01-06", "part-00001.jsonl.gz", i, *start, miles, "12", "1", "300", "Cash")
+                            for i, miles in enumerate(("0.0004", "0.0007"))])
+    copies, kpis = tmp_root + "/firsts", tmp_root + "/kpis"
+    daily_kpis.kpi_handler(copies, tmp_root + "/lost")(feed, 0)  # a run that stopped before it wrote these KPIs
+    daily_kpis.kpi_handler(copies, kpis)(feed, 0)
+    assert [r.total_trips for r in daily_kpis.read_kpis(spark, kpis).collect()] == [2]
