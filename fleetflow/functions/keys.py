@@ -14,10 +14,12 @@ fare.  Each part is written as canonical text and the parts are joined with
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetflow.functions.parsing import _col, plain_number, strip
+from fleetflow.functions.parsing import _col, strip
 
 KEY_SEPARATOR = "||"
 # Text values that mean "missing" in a key part.
@@ -69,65 +71,6 @@ def text_part(c: Column | str, trimmed: bool = False) -> Column:
     return F.when(t.isNull() | t.isin(*MISSING_WORDS), F.lit("")).otherwise(t)
 
 
-def number_or_text_part(c: Column | str) -> Column:
-    """Canonical text of a field that may hold a number (the community areas)."""
-    num = plain_number(c)
-    return F.when(num.isNotNull(), number_part(num)).otherwise(text_part(c))
-
-
-def business_key(
-    start: Column | str,
-    end: Column | str,
-    taxi_id: Column | str,
-    pickup_area: Column | str,
-    dropoff_area: Column | str,
-    miles: Column | str,
-    fare: Column | str,
-) -> Column:
-    """Lower-case hex SHA-256 of the joined key parts.
-
-    ``start`` and ``end`` are parsed timestamps, ``miles`` and ``fare`` parsed
-    doubles; the taxi and the areas are the text received.
-    """
-    parts = [
-        time_part(start),
-        time_part(end),
-        text_part(taxi_id),
-        number_or_text_part(pickup_area),
-        number_or_text_part(dropoff_area),
-        number_part(miles),
-        number_part(fare),
-    ]
-    return F.sha2(F.concat_ws(KEY_SEPARATOR, *parts), 256)
-
-
-def business_key_of_parsed(
-    start: str,
-    end: str,
-    taxi_trimmed: str,
-    pickup: tuple[str, str],
-    dropoff: tuple[str, str],
-    miles: str,
-    fare: str,
-) -> Column:
-    """The business key from columns already parsed and trimmed.
-
-    ``start``/``end`` are parsed timestamps, ``miles``/``fare`` parsed doubles,
-    ``taxi_trimmed`` the trimmed taxi text, and each area a pair of (parsed
-    number, trimmed text).  Gives the same key as ``business_key``.
-    """
-
-    def area(pair: tuple[str, str]) -> Column:
-        num, text = F.col(pair[0]), F.col(pair[1])
-        return F.when(num.isNotNull(), number_part(num)).otherwise(text_part(text, trimmed=True))
-
-    parts = [
-        time_part(start),
-        time_part(end),
-        text_part(taxi_trimmed, trimmed=True),
-        area(pickup),
-        area(dropoff),
-        number_part(miles),
-        number_part(fare),
-    ]
+def joined_key(parts: Iterable[Column]) -> Column:
+    """Lower-case hex SHA-256 of canonical key parts."""
     return F.sha2(F.concat_ws(KEY_SEPARATOR, *parts), 256)

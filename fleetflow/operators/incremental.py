@@ -24,8 +24,7 @@ def current_state(state_log: DataFrame) -> Row | None:
     The log holds one small record per run, so one row reaches the driver.
     """
     rows = (
-        state_log.where(F.col("last_run_utc").isNotNull())
-        .orderBy(F.col("last_run_utc").desc())
+        state_log.orderBy(F.col("last_run_utc").desc_nulls_last())
         .select("last_watermark", "last_run_utc", "rows_downloaded")
         .limit(1)
         .collect()

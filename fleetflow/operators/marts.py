@@ -231,9 +231,15 @@ def reconciliation(daily: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def reconciliation_failures(recon: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """Rows of ``reconciliation`` whose trips differ or whose revenue differs beyond rounding."""
-    return recon.where((F.col("trips_diff") != 0) | (F.abs(F.col("revenue_diff")) > tolerance))
+def reconciliation_failures(recon: DataFrame, daily: DataFrame, tolerance: float = 1e-6, share: float = 1e-12) -> DataFrame:
+    """Rows of ``reconciliation`` whose trips differ or whose revenue differs beyond rounding.
+
+    Rounding grows with the sums, so revenue may differ by ``tolerance`` or by
+    ``share`` of the day's revenue, whichever is more.
+    """
+    allowed = F.greatest(F.lit(tolerance), F.abs("total_revenue") * share)
+    compared = recon.join(daily.select("trip_date", "total_revenue"), "trip_date", "left")
+    return compared.where((F.col("trips_diff") != 0) | (F.abs("revenue_diff") > allowed)).select(recon.columns)
 
 
 def active_taxis_daily(trips: DataFrame, rsd: float = settings.APPROX_DISTINCT_RSD) -> DataFrame:

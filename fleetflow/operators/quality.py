@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,3 +100,37 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
         F.col("late_new").cast("bigint"),
         (F.col("late_rows") - F.col("late_new")).cast("bigint").alias("late_copies"),
     )
+
+
+def load_gaps(staged: DataFrame, trips: DataFrame, recent_days: Sequence[str]) -> DataFrame:
+    """Per raw day: trips staged, held by the trip table and missing from it.
+
+    ``staged`` has one row per ``dt`` and ``business_key``.  ``needs_backfill`` marks
+    days with missing trips outside ``recent_days``, the days that an ordinary run stages.
+    """
+    held = trips.select("business_key").distinct().withColumn("_held", F.lit(True))
+    days = staged.join(held, "business_key", "left").groupBy("dt").agg(
+        F.count(F.lit(1)).alias("staged_trips"), F.count("_held").alias("loaded_trips")
+    )
+    missing = F.col("staged_trips") - F.col("loaded_trips")
+    return days.select(
+        "*", missing.alias("missing_trips"), ((missing > 0) & ~F.col("dt").isin(list(recent_days))).alias("needs_backfill")
+    )
+
+
+def key_audit(keyed: DataFrame, key_names: Sequence[str]) -> DataFrame:
+    """Per day and key column: lines, different keys, keys shared by several trips, trips under several keys.
+
+    A trip is a ``trip_id`` text, compared exactly.  Both groupings keep two values a
+    group, so a key or trip with many lines is combined before the shuffle.
+    """
+    pairs = F.array(*[F.struct(F.lit(n).alias("key_name"), F.col(n).alias("key")) for n in key_names])
+    long = keyed.select("dt", "trip_id", F.explode(pairs).alias("_k")).select("dt", "trip_id", "_k.*")
+    by = ["dt", "key_name"]
+    keys = long.groupBy(*by, "key").agg(F.count(F.lit(1)).alias("n"), (F.min("trip_id") != F.max("trip_id")).alias("merged"))
+    trips = long.where("trip_id IS NOT NULL").groupBy(*by, "trip_id").agg((F.min("key") != F.max("key")).alias("split"))
+    per_key = keys.groupBy(*by).agg(
+        F.sum("n").alias("line_count"), F.count(F.lit(1)).alias("distinct_keys"), F.count_if("merged").alias("merged_keys")
+    )
+    per_trip = trips.groupBy(*by).agg(F.count_if("split").alias("split_trips"))
+    return per_key.join(per_trip, by, "left").fillna(0, ["split_trips"])

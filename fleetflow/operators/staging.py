@@ -10,17 +10,17 @@ from __future__ import annotations
 import datetime
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from fleetflow import settings
-from fleetflow.functions.keys import business_key_of_parsed
+from fleetflow.functions.keys import joined_key, number_part, text_part, time_part
 from fleetflow.functions.parsing import is_valid_day, parse_iso_trimmed, parse_number_trimmed, strip
 from fleetflow.operators.partitioning import spread
 from fleetflow.operators.quantiles import banded_quantiles
-from fleetflow.schemas import FEED_FIELDS, STAGED_COLUMNS
+from fleetflow.schemas import FEED_FIELDS, KEY_FIELDS, STAGED_COLUMNS
 
 # Numeric feed fields typed at staging; the other fields keep their text.
 STAGED_NUMBERS = ("trip_miles", "fare", "tips", "trip_seconds")
@@ -50,39 +50,45 @@ def _with_key_inputs(raw: DataFrame) -> DataFrame:
     return trimmed.withColumns(parsed)
 
 
-def _key_from_inputs() -> Column:
-    return business_key_of_parsed(
-        "_p_trip_start_timestamp",
-        "_p_trip_end_timestamp",
-        "_t_taxi_id",
-        ("_p_pickup_community_area", "_t_pickup_community_area"),
-        ("_p_dropoff_community_area", "_t_dropoff_community_area"),
-        "_p_trip_miles",
-        "_p_fare",
-    )
+def _key_part(field: str) -> Column:
+    """Canonical key text of a feed field, from the columns that ``_with_key_inputs`` adds."""
+    if field in STAGED_TIMES:
+        return time_part(f"_p_{field}")
+    if field in STAGED_NUMBERS:
+        return number_part(f"_p_{field}")
+    text = text_part(f"_t_{field}", trimmed=True) if field in _TRIMMED else text_part(field)
+    if field in _AREAS:
+        return F.when(F.col(f"_p_{field}").isNotNull(), number_part(f"_p_{field}")).otherwise(text)
+    return text
 
 
 def _temp_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("_t_") or c.startswith("_p_")]
 
 
-def type_trips(raw: DataFrame) -> DataFrame:
+def type_trips(raw: DataFrame, key_fields: Sequence[str] = KEY_FIELDS) -> DataFrame:
     """Parse times and the four staged measures, and add ``business_key``.
 
     Unparseable values become NULL.  The key is computed from the parsed
-    times, miles and fare and from the taxi and area text as received.
+    times and numbers and from the taxi and area text as received.
     """
-    prepared = _with_key_inputs(raw).withColumn("business_key", _key_from_inputs())
+    prepared = _with_key_inputs(raw).withColumn("business_key", joined_key(map(_key_part, key_fields)))
     typed = prepared.withColumns({c: F.col(f"_p_{c}") for c in STAGED_TIMES + STAGED_NUMBERS})
     return typed.drop(*_temp_columns(typed))
 
 
-def add_business_key(raw: DataFrame) -> DataFrame:
-    """Add ``business_key`` to raw lines, leaving their text fields as received."""
-    prepared = _with_key_inputs(raw).withColumn("business_key", _key_from_inputs())
+def add_keys(raw: DataFrame, choices: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add a key column for each named list of feed fields, leaving the text fields as received."""
+    keys = {name: joined_key(map(_key_part, fields)) for name, fields in choices.items()}
+    prepared = _with_key_inputs(raw).withColumns(keys)
     return prepared.drop(*_temp_columns(prepared))
 
 
+def add_business_key(raw: DataFrame) -> DataFrame:
+    """Add ``business_key`` to raw lines."""
+    return add_keys(raw, {"business_key": KEY_FIELDS})
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Keep the first row of each ``keys`` group by ``order``.
 

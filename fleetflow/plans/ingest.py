@@ -18,6 +18,7 @@ from fleetflow.operators import incremental
 from fleetflow.schemas import FEED_FIELDS, STATE_SCHEMA
 from fleetflow.session import run_dir
 from fleetflow.sources import api_pages, raw_layer
+from fleetflow.sources.trip_table import path_exists
 
 
 @dataclass
@@ -32,6 +33,13 @@ def state_record(spark: SparkSession, values: tuple) -> DataFrame:
     return spark.createDataFrame([values], STATE_SCHEMA)
 
 
+def saved_states(spark: SparkSession, state_root: str) -> DataFrame:
+    """The cursor records that runs have saved at ``state_root`` (empty if none)."""
+    if not path_exists(spark, state_root):
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(state_root)
+
+
 def run_ingest(
     responses: DataFrame,
     state_log: DataFrame | None,
@@ -42,12 +50,15 @@ def run_ingest(
     save_state: bool = True,
     lookback_hours: float = settings.LOOKBACK_HOURS,
     first_run_days: float = settings.FIRST_RUN_DAYS,
+    before: _dt.datetime | None = None,
 ) -> IngestResult:
     """Fetch the pages' rows from the cursor and append them to the raw layer.
 
     ``responses`` are the API responses of the pull (see ``sources.api_pages``
-    or the live ``api_paged_scan``); ``state_log`` the cursor log (None or
-    empty on a first run); ``earlier_raw`` raw lines kept elsewhere whose file
+    or the live ``api_paged_scan``); ``state_log`` cursor records kept elsewhere.  The
+    run resumes from the latest of these and the records that earlier runs saved at
+    ``state_root``; with none, it is a first run.  Trips that start at ``before`` or
+    later are left to a later run; ``earlier_raw`` raw lines kept elsewhere whose file
     names the new files must follow.  The row count, newest start and the
     written files (one entry per page and day) are observed while writing,
     so the pages are read once; the files go to the layer's manifest.
@@ -55,9 +66,12 @@ def run_ingest(
     spark = responses.sparkSession
     if lost := api_pages.lost_pages(responses):
         raise ValueError(f"no attempt delivered the pages at offsets {lost}; the cursor stays")
-    state = incremental.current_state(state_log) if state_log is not None else None
+    saved = saved_states(spark, state_root)
+    state = incremental.current_state(saved if state_log is None else saved.unionByName(state_log.select(saved.columns)))
     bound = incremental.start_bound(state, clock, lookback_hours, first_run_days)
     rows = incremental.fetched_rows(api_pages.page_rows(api_pages.delivered_pages(responses)), bound)
+    if before is not None:
+        rows = rows.where(F.col("start_utc") < F.lit(before))
     # Parse the page bodies once: numbering the files and writing the lines both read this
     # copy, and a missing start fails the run here, before the raw layer is touched.
     work = run_dir(spark, "ingest-work")

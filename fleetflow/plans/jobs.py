@@ -11,22 +11,26 @@ write it into a fresh run folder under the session's shared folder (see
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow import settings
-from fleetflow.operators import columns, marts, quality, staging
+from fleetflow.operators import columns, load, marts, quality, staging
 from fleetflow.operators.partitioning import spread
 from fleetflow.plans import marts as plan_marts
 from fleetflow.plans.ingest import run_ingest
 from fleetflow.plans.load import run_load
 from fleetflow.plans.refresh import Layout, run_refresh
 from fleetflow.plans.stage import run_stage
+from fleetflow.schemas import KEY_FIELDS
 from fleetflow.session import clock_or_default, prepare, run_dir
 from fleetflow.sources import api_pages, api_source
 from fleetflow.sources.layers import write_staging, write_table
 from fleetflow.sources.tables import read_raw_table, read_table, table_path
+from fleetflow.sources.trip_table import create_trip_table, read_trip_table
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +168,7 @@ def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         "payment_mix_daily": marts.payment_mix_daily(trips),
     }
     recon = write_table(marts.reconciliation(daily, others), run_dir(spark, "reconciliation") + "/result")
-    bad = marts.reconciliation_failures(recon).limit(5).collect()
+    bad = marts.reconciliation_failures(recon, daily).limit(5).collect()
     if bad:
         raise ValueError(f"marts do not add up to daily_kpis: {[r.asDict() for r in bad]}")
     return recon
@@ -221,6 +225,30 @@ def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_arrivals(_raw(spark, folder))
 
 
+# Key fields that an audit compares with the ones in use.
+KEY_CHOICES = {
+    "seven_fields": KEY_FIELDS,
+    "without_fare": tuple(f for f in KEY_FIELDS if f != "fare"),
+    "trip_id": ("trip_id",),
+}
+
+
+def key_fields_audit(spark: SparkSession, folder: str, choices: Mapping[str, Sequence[str]] = KEY_CHOICES) -> DataFrame:
+    """Per raw day and choice of key fields, how many trips a key merges and how many it splits."""
+    prepare(spark)
+    keyed = staging.add_keys(spread(staging.valid_days(_raw(spark, folder))), choices).select("dt", "trip_id", *choices)
+    # Two groupings read the keys: hash every line once.
+    return quality.key_audit(write_table(keyed, run_dir(spark, "key-audit") + "/keys"), list(choices))
+
+
+def load_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw days whose trips never reached the trip table, and which of them need a backfill."""
+    prepare(spark)
+    raw = _raw(spark, folder)
+    staged = staging.add_business_key(spread(staging.valid_days(raw))).select("dt", "business_key").distinct()
+    return quality.load_gaps(staged, _trips(spark, folder), staging.latest_day_names(raw))
+
+
 # --- load ---------------------------------------------------------------------
 
 
@@ -248,6 +276,18 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return _load_recent(spark, folder).audit
 
 
+def load_latest_versions(spark: SparkSession, folder: str, clock: _dt.datetime | None = None) -> DataFrame:
+    """Replace trips by their last delivered version, matched by the source's trip id."""
+    prepare(spark)
+    base = run_dir(spark, "versions")
+    lines = load.latest_versions(staging.valid_days(_raw(spark, folder)))
+    batch = load.conform(staging.add_calendar(staging.type_trips(spread(lines))))
+    batch = write_table(batch, f"{base}/batch")
+    table = load.replace_versions(_trips(spark, folder), batch, clock_or_default(clock))
+    create_trip_table(spark, f"{base}/trips", table)
+    return read_trip_table(spark, f"{base}/trips").drop(*[f"outlier_{m}" for m in settings.OUTLIER_MEASURES])
+
+
 # --- ingest ---------------------------------------------------------------------
 
 
@@ -287,6 +327,21 @@ def ingest_watermark_advance(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, first_run=False).state
 
 
+NIGHTS = tuple(settings.DEFAULT_CLOCK + _dt.timedelta(days=n) for n in range(3))
+
+
+def ingest_nightly_runs(spark: SparkSession, folder: str, clocks: Sequence[_dt.datetime] = NIGHTS) -> DataFrame:
+    """Ingest runs on one raw layer, each from the cursor that the run before saved; one row per run."""
+    prepare(spark)
+    base = run_dir(spark, "nightly")
+    pages, log, earlier = (read_table(spark, folder, "api_pages"), read_table(spark, folder, "ingest_state"), _raw(spark, folder))
+    runs = []
+    for clock in map(clock_or_default, clocks):
+        done = run_ingest(pages, log, f"{base}/raw", f"{base}/state", clock, earlier_raw=earlier, before=clock)
+        runs.append(done.state.withColumn("lower_bound", F.lit(done.bound)))
+    return reduce(DataFrame.unionByName, runs).select("last_run_utc", "lower_bound", "last_watermark", "rows_downloaded")
+
+
 # --- marts build and export -------------------------------------------------------
 
 

@@ -49,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = _conf_get(spark, _WORK_KEY) or _conf_get(spark, _CHECKPOINT_KEY)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_WORK_KEY} or {_CHECKPOINT_KEY} to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="fleetflow-")
         spark.conf.set(_WORK_KEY, base)
         try:

@@ -118,6 +118,16 @@ def test_lost_or_broken_pages_stop_the_run(spark, tmp_root):
     assert not os.path.exists(tmp_root + "/raw") and not os.path.exists(tmp_root + "/state")
 
 
+def test_runs_resume_from_the_cursor_they_saved(spark, tmp_root):
+    pull = responses(spark, [(0, 1, 200, page("2024-01-28T23:00:00", "2024-01-29T06:00:00", "2024-01-30T01:00:00", "2024-01-30T12:00:00"))])
+    runs = [run_ingest(pull, None, tmp_root + "/raw", tmp_root + "/state", CLOCK - dt.timedelta(days=n),
+                       before=CLOCK - dt.timedelta(days=n)) for n in (2, 1, 0)]
+    assert [r.bound for r in runs] == [CLOCK - dt.timedelta(days=62), dt.datetime(2024, 1, 28, 17, tzinfo=UTC),
+                                       dt.datetime(2024, 1, 29, tzinfo=UTC)]
+    assert [r.state.first().rows_downloaded for r in runs] == [1, 2, 3]
+    assert spark.read.parquet(tmp_root + "/state").count() == 3
+
+
 def test_file_names_sort_by_number(spark):
     numbers = [1, 99_999, 100_000, 100_001, 12_345_678]
     names = [r[0] for r in spark.createDataFrame([(n,) for n in numbers], "n long").select(part_file_name(F.col("n"))).collect()]

@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetflow.functions import keys
-from fleetflow.functions.parsing import iso_timestamp, plain_number
+from fleetflow.functions.parsing import plain_number
+from fleetflow.operators.staging import add_business_key
+from fleetflow.schemas import KEY_FIELDS
 
 # Five hand-made raw trips and an all-missing row, with their key digests.
 GOLDEN = [
@@ -30,9 +32,7 @@ SCHEMA = "s string, e string, t string, p string, d string, m string, f string"
 
 
 def key_of(df):
-    return df.select(
-        keys.business_key(iso_timestamp("s"), iso_timestamp("e"), "t", "p", "d", plain_number("m"), plain_number("f"))
-    )
+    return add_business_key(df.toDF(*KEY_FIELDS)).select("business_key")
 
 
 def test_golden_digests(spark):

@@ -88,7 +88,7 @@ def test_marts_reconcile_and_shares_sum_to_one(spark, trips):
     others = {"hourly": marts.hourly_kpis(trips), "taxi": marts.taxi_daily_kpis(trips),
               "zone": marts.zone_daily_kpis(trips), "payment": marts.payment_mix_daily(trips)}
     recon = marts.reconciliation(daily, others)
-    assert recon.count() == 8 and marts.reconciliation_failures(recon).count() == 0
+    assert recon.count() == 8 and marts.reconciliation_failures(recon, daily).count() == 0
     share = marts.payment_mix_share(marts.payment_mix_daily(trips))
     sums = {r.trip_date: r.s for r in share.groupBy("trip_date").agg(F.sum("trip_share").alias("s")).collect()}
     assert all(v == pytest.approx(1.0) for v in sums.values())
