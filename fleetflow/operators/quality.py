@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.parsing import is_valid_day, iso_timestamp, plain_number, strip
 from fleetflow.operators.partitioning import spread
-from fleetflow.operators.staging import add_business_key, valid_days
+from fleetflow.operators.staging import add_business_key, add_keys, valid_days
 
 # Fields checked by the quarantine, in report order.
 CHECKED_TIMES = ("trip_start_timestamp", "trip_end_timestamp")
@@ -118,13 +118,19 @@ def load_gaps(staged: DataFrame, trips: DataFrame, recent_days: Sequence[str]) -
     )
 
 
-def key_audit(keyed: DataFrame, key_names: Sequence[str]) -> DataFrame:
-    """Per day and key column: lines, different keys, keys shared by several trips, trips under several keys.
+def key_choices(lines: DataFrame, choices: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``dt``, ``trip_id`` and a column ``key_<name>`` for each named list of key fields."""
+    keyed = add_keys(lines, {f"key_{name}": fields for name, fields in choices.items()})
+    return keyed.select("dt", "trip_id", *[f"key_{name}" for name in choices])
+
+
+def key_audit(keyed: DataFrame) -> DataFrame:
+    """Per day and key of ``key_choices``: lines, different keys, keys shared by several trips, trips under several keys.
 
     A trip is a ``trip_id`` text, compared exactly.  Both groupings keep two values a
     group, so a key or trip with many lines is combined before the shuffle.
     """
-    pairs = F.array(*[F.struct(F.lit(n).alias("key_name"), F.col(n).alias("key")) for n in key_names])
+    pairs = F.array(*[F.struct(F.lit(c[4:]).alias("key_name"), F.col(c).alias("key")) for c in keyed.columns if c.startswith("key_")])
     long = keyed.select("dt", "trip_id", F.explode(pairs).alias("_k")).select("dt", "trip_id", "_k.*")
     by = ["dt", "key_name"]
     keys = long.groupBy(*by, "key").agg(F.count(F.lit(1)).alias("n"), (F.min("trip_id") != F.max("trip_id")).alias("merged"))

@@ -236,9 +236,9 @@ KEY_CHOICES = {
 def key_fields_audit(spark: SparkSession, folder: str, choices: Mapping[str, Sequence[str]] = KEY_CHOICES) -> DataFrame:
     """Per raw day and choice of key fields, how many trips a key merges and how many it splits."""
     prepare(spark)
-    keyed = staging.add_keys(spread(staging.valid_days(_raw(spark, folder))), choices).select("dt", "trip_id", *choices)
+    keyed = quality.key_choices(spread(staging.valid_days(_raw(spark, folder))), choices)
     # Two groupings read the keys: hash every line once.
-    return quality.key_audit(write_table(keyed, run_dir(spark, "key-audit") + "/keys"), list(choices))
+    return quality.key_audit(write_table(keyed, run_dir(spark, "key-audit") + "/keys"))
 
 
 def load_gap_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,9 +281,9 @@ def load_latest_versions(spark: SparkSession, folder: str, clock: _dt.datetime |
     prepare(spark)
     base = run_dir(spark, "versions")
     lines = load.latest_versions(staging.valid_days(_raw(spark, folder)))
-    batch = load.conform(staging.add_calendar(staging.type_trips(spread(lines))))
-    batch = write_table(batch, f"{base}/batch")
-    table = load.replace_versions(_trips(spark, folder), batch, clock_or_default(clock))
+    # Typed and conformed in one plan, the expressions outgrow what Spark compiles: write in between.
+    typed = write_table(staging.add_calendar(staging.type_trips(spread(lines))), f"{base}/typed")
+    table = load.replace_versions(_trips(spark, folder), load.conform(typed), clock_or_default(clock))
     create_trip_table(spark, f"{base}/trips", table)
     return read_trip_table(spark, f"{base}/trips").drop(*[f"outlier_{m}" for m in settings.OUTLIER_MEASURES])
 

@@ -45,11 +45,11 @@ def test_key_choices_merge_and_split(spark):
         line("2024-01-06", "p", 1, "x", fare="5"), line("2024-01-06", "p", 2, "x", fare="6"),
         line("2024-01-06", "p", 3, "y", fare="5"), line("2024-01-06", "p", 4, "z", taxi="B"), line("2024-01-07", "p", 5, "x"),
     ])
-    choices = {"all": KEY_FIELDS, "no_fare": [f for f in KEY_FIELDS if f != "fare"], "id": ["trip_id"]}
-    got = {tuple(r) for r in quality.key_audit(staging.add_keys(lines, choices), list(choices)).collect()}
+    choices = {"all": KEY_FIELDS, "no_fare": [f for f in KEY_FIELDS if f != "fare"], "trip_id": ["trip_id"]}
+    got = {tuple(r) for r in quality.key_audit(quality.key_choices(lines, choices)).collect()}
     assert got == {
-        ("2024-01-06", "all", 4, 3, 1, 1), ("2024-01-06", "no_fare", 4, 2, 1, 0), ("2024-01-06", "id", 4, 3, 0, 0),
-        ("2024-01-07", "all", 1, 1, 0, 0), ("2024-01-07", "no_fare", 1, 1, 0, 0), ("2024-01-07", "id", 1, 1, 0, 0),
+        ("2024-01-06", "all", 4, 3, 1, 1), ("2024-01-06", "no_fare", 4, 2, 1, 0), ("2024-01-06", "trip_id", 4, 3, 0, 0),
+        ("2024-01-07", "all", 1, 1, 0, 0), ("2024-01-07", "no_fare", 1, 1, 0, 0), ("2024-01-07", "trip_id", 1, 1, 0, 0),
     }
     keyed = staging.add_keys(golden(spark), {"business_key": KEY_FIELDS})
     assert keyed.select("business_key").distinct().count() == 4
