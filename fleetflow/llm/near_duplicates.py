@@ -179,8 +179,9 @@ def group_near_duplicates(
     and empty texts have no shingles and no links, nor have rows without an id,
     which are kept; rows of one id count as one document; other columns are left out.
 
-    The chance that two sketches of 32 hashes miss an overlap of 80 % is about one
-    in a hundred million.  Work grows with the square of a group's size only among
+    Every two sets whose sketches share three eighths of their hashes are compared in
+    full.  With 32 hashes, a pair that overlaps by 80 % is missed with a chance of at most
+    three in a hundred million.  Work grows with the square of a group's size only among
     different texts that are alike, and is split over tasks.
     """
     if percent < 80:
@@ -190,7 +191,8 @@ def group_near_duplicates(
     classes = cut_lineage(
         sets.where("n_shingles > 0 and id is not null").groupBy("set_key").agg(F.min("id").alias("id"), F.min_by("hashes", "id").alias("hashes"))
     )
-    alike = link_groups(_shared_lists(classes, kept_hashes, kept_hashes * 3 // 8), 50)
+    least_shared = kept_hashes * 3 // 8
+    alike = link_groups(_shared_lists(classes, kept_hashes, least_shared), 100 * least_shared // (2 * kept_hashes - least_shared))
     clusters = connected_components(alike).withColumnRenamed("node", "id")
     members = rows.join(clusters, "id")
     full = _sets_frame(members, shingle_words, None).join(clusters, "id").select(F.col("component").alias("group"), "id", "hashes")
