@@ -13,8 +13,9 @@ import numpy as np
 CLASSES = SLOTS = 64
 START = CLASSES * SLOTS  # the input before a text's first word
 HIDDEN = 32
-LANES = 64
+LANES, MOST_LANES = 64, 256
 WINDOW = 24
+WINDOWS = 400  # before more lanes are used
 RATE = 0.004
 
 
@@ -42,6 +43,16 @@ class GatedModel:
             normal(CLASSES, HIDDEN, SLOTS) * 0, np.log(counts / of_class[:, None]).astype(np.float32),
         )
 
+    def flat(self) -> np.ndarray:
+        """All parameters in one row."""
+        return np.concatenate([getattr(self, n).ravel() for n in self.__dataclass_fields__])
+
+    def filled(self, values: np.ndarray) -> GatedModel:
+        """A model of this one's shape with the parameters ``values``."""
+        own = [getattr(self, n) for n in self.__dataclass_fields__]
+        parts = np.split(values, np.cumsum([p.size for p in own])[:-1])
+        return GatedModel(*[part.reshape(p.shape).astype(np.float32) for part, p in zip(parts, own)])
+
     def step(self, state: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Next state after reading slots ``before``, with the gate and the candidate."""
         sums = self.inputs[before] + state @ self.recurrent
@@ -106,11 +117,11 @@ class GatedModel:
         return out
 
     def train(self, slots: np.ndarray, ends: np.ndarray) -> None:
-        """One pass over texts by back-propagation through windows of ``WINDOW`` steps in ``LANES`` lanes."""
+        """One pass over texts by back-propagation through windows of ``WINDOW`` steps, in more lanes for more text."""
         first = np.zeros(len(slots), bool)
         first[np.concatenate([[0], ends[:-1]])] = True
         before = np.where(first, START, np.roll(slots, 1))
-        lanes = max(1, min(LANES, len(slots) // WINDOW))
+        lanes = max(1, min(max(LANES, len(slots) // (WINDOW * WINDOWS)), MOST_LANES, len(slots) // WINDOW))
         steps = len(slots) // lanes
         cut = lambda values: values[: lanes * steps].reshape(lanes, steps).T
         slots, before, first = cut(slots), cut(before), cut(first)
@@ -128,12 +139,17 @@ class GatedModel:
                 memory.append((old, gate, candidate, state))
             _, slopes = self.log_probabilities(np.concatenate([m[3] for m in memory]), slots[window.start : window.stop].ravel(), grads)
             back = np.zeros_like(state)
+            read = []
             for step, (old, gate, candidate, _), slope in reversed(list(zip(window, memory, slopes.reshape(len(memory), lanes, HIDDEN)))):
                 back = back + slope
                 sums = np.hstack([back * (old - candidate) * gate * (1 - gate), back * (1 - gate) * (1 - candidate**2)])
-                np.add.at(grads.inputs, before[step], sums)
+                read.append(sums)
                 grads.recurrent += old.T @ sums
                 back = (back * gate + sums @ self.recurrent.T) * ~first[step][:, None]
+            rows = before[window.start : window.stop][::-1].ravel()
+            order = np.argsort(rows, kind="stable")
+            used, starts = np.unique(rows[order], return_index=True)
+            grads.inputs[used] = np.add.reduceat(np.concatenate(read)[order], starts)
             rate = RATE * (1 - 0.9 * at / steps)
             for name in names:
                 slope = getattr(grads, name) / (lanes * len(memory))

@@ -11,12 +11,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from fleetflow.llm.batches import arrow_type, text_chunks
-from fleetflow.llm.sampling import bounded_sample
 from fleetflow.llm.shared_folder import cut_lineage
 from fleetflow.llm.gated_model import CLASSES, SLOTS, GatedModel
 from fleetflow.llm.words import STEP, mix, words_of
 
-SAMPLED_DOCUMENTS = 2_000
+TOKENS_A_MODEL = 2_000_000
+SLICES = 64
 FREQUENT_WORDS = 1 << 18
 KEYS_AT_ONCE = 1_000_000
 CHUNK_CHARS = 3_000_000
@@ -104,16 +104,54 @@ def _least_times(counts: DataFrame, most: int) -> int:
     return least
 
 
+def train_model(rows: DataFrame, vocabulary: Vocabulary, tokens: int) -> GatedModel:
+    """A model trained on all of the ``tokens`` in documents that are not held out.
+
+    Each partition trains a copy of one new model, and the copies' parameters are
+    averaged by their tokens.  Partitions are put together where they would hold too
+    few tokens to learn from.  The averages are taken in slices inside tasks, so one
+    model's parameters are all that is collected.
+    """
+    new = GatedModel.new(vocabulary.slot_times)
+    shared = rows.sparkSession.sparkContext.broadcast((vocabulary, new))
+
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, new = shared.value
+        slots, lengths = [], []
+        for ids, texts in text_chunks(batches, CHUNK_CHARS):
+            if learnt := [t for i, t in zip(ids, texts) if not is_held_out(i)]:
+                keys, ends = token_keys(learnt)
+                slots.append(vocabulary.look_up(keys)[0].astype(np.int16))
+                lengths.append(np.diff(ends, prepend=0))
+        if slots:
+            model, read = new.filled(new.flat()), np.concatenate(slots)
+            model.train(read, np.cumsum(np.concatenate(lengths)))
+            parts = [part.tobytes() for part in np.array_split(model.flat() * np.float64(len(read)), SLICES)]
+            columns = [pa.array(range(SLICES)), pa.array([TaskContext.get().partitionId()] * SLICES), pa.array([len(read)] * SLICES), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["slice", "model", "tokens", "weighted"])
+
+    def average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        read: dict[int, int] = {}
+        for batch in batches:
+            for number, times, part in zip(*[batch.column(n).to_pylist() for n in ("slice", "tokens", "weighted")]):
+                sums[number] = sums.get(number, 0) + np.frombuffer(part)
+                read[number] = read.get(number, 0) + times
+        yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int64()), pa.array([(sums[n] / read[n]).tobytes() for n in sums], pa.binary())], ["slice", "mean"])
+
+    trained = rows.coalesce(max(1, tokens // TOKENS_A_MODEL)).mapInArrow(train, "slice bigint, model bigint, tokens bigint, weighted binary")
+    means = trained.repartition("slice").sortWithinPartitions("slice", "model").mapInArrow(average, "slice bigint, mean binary").collect()
+    return new.filled(np.concatenate([np.frombuffer(row["mean"]) for row in sorted(means)])) if means else new
+
+
 def score_documents(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-    sampled_documents: int = SAMPLED_DOCUMENTS, frequent_words: int = FREQUENT_WORDS,
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", frequent_words: int = FREQUENT_WORDS,
 ) -> DataFrame:
     """Log10 probability of every whole text by a gated recurrent model, beside a word-count score.
 
-    Word counts come from all documents that are not held out.  The recurrent part is trained on
-    at most ``sampled_documents`` of those, chosen by hashed id; it predicts
-    frequent words one by one and the other words' class, inside which counts
-    decide.  Counts of up to ``frequent_words`` words go along with the tasks; those of all
+    Word counts and the recurrent part are learnt from all documents that are not held out.
+    The recurrent part predicts frequent words one by one and the other words' class, inside
+    which counts decide; it depends a little on how the rows are partitioned.  Counts of up to ``frequent_words`` words go along with the tasks; those of all
     other words are joined.
 
     Returns ``id_column``, ``held_out``, ``n_tokens`` (words and one end),
@@ -131,13 +169,7 @@ def score_documents(
     vocabulary = Vocabulary(frequent["key"].to_numpy(np.int64), frequent["times"].to_numpy(np.int64), *by_class)
     tokens, words = by_class.sum(axis=1)
 
-    model = GatedModel.new(vocabulary.slot_times)
-    learnt = F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % 7 != 2, F.lit(True))
-    sample = sorted(bounded_sample(rows.where(learnt), sampled_documents, ["id"]).collect(), key=lambda row: (zlib.crc32(str(row.id).encode()), row.text or ""))
-    if sample:
-        keys, ends = token_keys([row.text or "" for row in sample])
-        model.train(vocabulary.look_up(keys)[0], ends)
-
+    model = train_model(rows, vocabulary, int(tokens))
     shared = rows.sparkSession.sparkContext.broadcast((vocabulary, model))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
