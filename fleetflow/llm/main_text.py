@@ -127,7 +127,7 @@ def read_tree(html: str) -> tuple[list[Element], list[Block]]:
 
 
 def main_text(html: str) -> str:
-    """Text of the best-scored element and of its siblings that read like it."""
+    """Text of the best-scored element, or the whole article around it, and of its siblings that read like it."""
     elements, blocks = read_tree(html)
     for block in blocks:
         size = len(block.text)
@@ -146,11 +146,17 @@ def main_text(html: str) -> str:
         return ""
     worth = lambda e: e.score * (1 - e.link_density())
     best = max(full, key=lambda i: (worth(elements[i]), -i))
+    least = max(10, worth(elements[best]) / 5)
+    around = [best]
+    while elements[around[-1]].parent >= 0:
+        around.append(elements[around[-1]].parent)
+    whole = [i for tag in ("main", "article") for i in around if elements[i].tag == tag]
+    best = whole[-1] if whole else best
     kept = {best}
     for i in full:
         near = elements[i]
         if near.parent == elements[best].parent and near.parent >= 0 and i != best:
-            alike = worth(near) >= max(10, worth(elements[best]) / 5)
+            alike = worth(near) >= least
             reads = near.tag == "p" and near.link_density() < 0.25 and near.chars > 80
             if alike or reads or near.tag == "h1":
                 kept.add(i)
