@@ -31,18 +31,21 @@ BESIDE_TEXT = re.compile(
     re.IGNORECASE,
 )
 TEXT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?=$|[\s_\d-])", re.IGNORECASE)
+# A class that tells of something elsewhere, such as has-sidebar.
+STATE = re.compile(r"(?:^|(?<=[\s_-]))(?:has|is|no|with|without|hide|show)[_-]\S*", re.IGNORECASE)
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 BONUS = 25
 
 
 @dataclass
 class Element:
-    """An element of the tree; ``out``: it or one around it holds no main text."""
+    """An element of the tree; ``out``: it or one around it holds no main text; ``beside``: its own name says so."""
 
     tag: str
     parent: int
     out: bool
     score: float = 0.0
+    beside: bool = False
     chars: int = 0
     link_chars: int = 0
 
@@ -62,16 +65,34 @@ class Block:
 def _open(tag: str, attributes: str, parent: int, elements: list[Element], in_article: bool) -> Element:
     out = elements[parent].out or tag in LEFT_OUT or (tag == "header" and not in_article)
     score = BONUS if tag in ("article", "main") else 0
+    beside = False
     if attributes and tag not in ("html", "body"):
         for name, value in ATTRIBUTE.findall(attributes):
             name, value = name.lower(), value.strip("\"'")
             if name in ("class", "id", "role"):
-                named_beside = tag not in ("article", "main") and BESIDE_TEXT.search(value)
-                out = out or bool(named_beside) and not (in_article and named_beside[0].strip(" _-").lower() == "header")
+                named_beside = BESIDE_TEXT.search(STATE.sub("", value))
+                beside = beside or bool(named_beside) and not (in_article and named_beside[0].strip(" _-").lower() == "header")
                 score = score or (BONUS if TEXT_NAMES.search(value) else 0)
             else:
                 out = out or name == "hidden" or (name == "aria-hidden" and value == "true") or bool(name == "style" and HIDDEN.search(value))
-    return Element(tag, parent, out, score)
+    return Element(tag, parent, out or (beside and tag in INLINE), score, beside)
+
+
+def _leave_out_beside(elements: list[Element]) -> None:
+    """Mark what is inside elements named as beside the text, but for those that hold an article or main element.
+
+    Articles inside another article, or named as beside the text themselves, are comments or teasers and do not count.
+    """
+    inside = [False] * len(elements)
+    holds = [False] * len(elements)
+    for i, element in enumerate(elements[1:], 1):
+        inside[i] = inside[element.parent] or elements[element.parent].tag == "article"
+        holds[i] = element.tag == "main" or (element.tag == "article" and not inside[i] and not element.beside)
+    for i in range(len(elements) - 1, 0, -1):
+        holds[elements[i].parent] |= holds[i]
+    for i, element in enumerate(elements[1:], 1):
+        named = element.beside and not holds[i] and element.tag not in ("article", "main")
+        element.out = element.out or named or elements[element.parent].out
 
 
 def read_tree(html: str) -> tuple[list[Element], list[Block]]:
@@ -123,7 +144,8 @@ def read_tree(html: str) -> tuple[list[Element], list[Block]]:
     if not elements[stack[-1]].out:
         pieces.append((unescape(html[place:]), links > 0))
     end_block()
-    return elements, blocks
+    _leave_out_beside(elements)
+    return elements, [b for b in blocks if not elements[b.element].out]
 
 
 def main_text(html: str) -> str:
