@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# A comment, an element whose content is not markup, another declaration, or a tag.
+# A comment, a self-closed drawing or formula, an element whose content is not markup, another declaration, or a tag.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|textarea|title|svg|math|object)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"""<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:[^>"']|"[^"]*"|'[^']*')*/>"""
+    r"|<(script|style|template|noscript|iframe|textarea|title|svg|math|object)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
     re.DOTALL | re.IGNORECASE,
 )
