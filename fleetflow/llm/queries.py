@@ -13,6 +13,8 @@ from fleetflow.llm.near_duplicates import group_near_duplicates
 from fleetflow.llm.sharding import assign_shards
 from fleetflow.llm.surrogates import replace_personal_data
 from fleetflow.llm.token_counts import count_tokens
+from fleetflow.llm.url_filter import judge_urls
+from fleetflow.llm.vector_codes import codebooks_digest, compress_vectors
 
 
 def _tokenizer(name: str) -> str:
@@ -78,3 +80,16 @@ def token_counts(spark: SparkSession, tables: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the one of 64 shards that it belongs to."""
     return assign_shards(spark.read.parquet(f"{tables}/documents.parquet"), [f"shard-{i:02}" for i in range(64)], ["doc_id"])
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page's host, path and whether to keep it, by rules or by its path template."""
+    pages = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url")
+    judged = judge_urls(pages, block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"])
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Codes of all vectors, their errors, and the digest of the codebooks."""
+    coded, books = compress_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+    return coded.select("vec_id", "code", "error", F.col("group_error").alias("label_error"), F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
