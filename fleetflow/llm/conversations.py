@@ -126,6 +126,12 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
+def _batches(rows: Iterable[tuple], names: list[str], types: list[pa.DataType]) -> Iterator[pa.RecordBatch]:
+    rows = iter(rows)
+    while part := list(islice(rows, 1000)):
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*part), types)], names)
+
+
 def _in_order(rows: DataFrame, *order: str) -> DataFrame:
     """Whole conversations in one partition each, rows in order, nulls first."""
     return rows.repartition("conv").sortWithinPartitions("conv", *order)
@@ -155,7 +161,7 @@ def plan_repairs(
     fault = F.when(F.col("last") == "", "blank").when(again, "duplicate").when(~F.col("last").isin(*".!?"), "truncated")
     marked = marked.select("conv", "turn", "initial", fault.alias("fault"), "digest")
 
-    def plan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def plan(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for key, same in groupby(_rows(batches), itemgetter(0)):
             faults, symbols, illegal, numbers = Counter(), bytearray(), 0, 0
             low = high = before = None
@@ -167,12 +173,12 @@ def plan_repairs(
                 faults[fault] += 1
                 symbols.append(3 * ROLES.get(initial, START) + KINDS[fault])
             gaps = high - low + 1 - numbers if numbers else 0
-            row = (gaps, faults["blank"], faults["duplicate"], faults["truncated"], illegal, *cheapest_edits(bytes(symbols)))
-            yield pa.RecordBatch.from_arrays([pa.array([key], key_type), *(pa.array([x]) for x in row)], names)
+            yield key, gaps, faults["blank"], faults["duplicate"], faults["truncated"], illegal, *cheapest_edits(bytes(symbols))
 
-    names, key_type = ["conv", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"], arrow_type(rows, "conv")
+    names = ["conv", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"]
+    types = [arrow_type(rows, "conv"), *[pa.int64()] * 6, pa.string()]
     schema = f"conv {rows.schema['conv'].dataType.simpleString()}, " + ", ".join(f"{n} bigint" for n in names[1:-1]) + ", audit string"
-    return _in_order(marked, "turn", "digest").mapInArrow(plan, schema).withColumnRenamed("conv", conversation)
+    return _in_order(marked, "turn", "digest").mapInArrow(lambda batches: _batches(plan(batches), names, types), schema).withColumnRenamed("conv", conversation)
 
 
 def _repaired(audit: str, turns: Iterable[tuple[str, str]]) -> Iterator[tuple[str, str]]:
@@ -206,8 +212,7 @@ def repaired_turns(
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = ((key, place, *row) for key, rows in _replay(batches) for place, row in enumerate(rows))
-        while part := list(islice(kept, 1000)):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), types)], ["conv", "place", "role", "text"])
+        return _batches(kept, ["conv", "place", "role", "text"], types)
 
     rows = _with_audits(turns, repairs, conversation, turn, role, text)
     types = [arrow_type(rows, "conv"), pa.int64(), pa.string(), pa.string()]
@@ -220,14 +225,14 @@ def repaired_digests(
 ) -> DataFrame:
     """``repaired_sha256`` of every repaired conversation, written as one ``role:text`` a turn, joined by line feeds."""
 
-    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for key, rows in _replay(batches):
             total = hashlib.sha256()
             for place, row in enumerate(rows):
                 total.update(("\n" * (place > 0) + ":".join(row)).encode())
-            yield pa.RecordBatch.from_arrays([pa.array([key], key_type), pa.array([total.hexdigest()])], ["conv", "repaired_sha256"])
+            yield key, total.hexdigest()
 
     rows = _with_audits(turns, repairs, conversation, turn, role, text)
-    key_type = arrow_type(rows, "conv")
+    names, types = ["conv", "repaired_sha256"], [arrow_type(rows, "conv"), pa.string()]
     schema = f"conv {rows.schema['conv'].dataType.simpleString()}, repaired_sha256 string"
-    return rows.mapInArrow(digest, schema).withColumnRenamed("conv", conversation)
+    return rows.mapInArrow(lambda batches: _batches(digest(batches), names, types), schema).withColumnRenamed("conv", conversation)
