@@ -252,6 +252,7 @@ def stage_lines(
     quantile: float = settings.OUTLIER_QUANTILE,
     rank_error: float | None = None,
     work_dir: str | None = None,
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Stage raw lines of valid days: type, key, keep first copy per day, derive, flag.
 
@@ -259,7 +260,7 @@ def stage_lines(
     The kept rows feed both the daily thresholds and the flagged output; with
     ``work_dir`` they are written there once, so parsing and hashing run once
     and the thresholds read only the three measure columns back.  Output
-    columns follow ``STAGED_COLUMNS``.
+    columns follow ``STAGED_COLUMNS``; ``extra_columns`` of the lines come after them as received.
     """
     typed = type_trips(spread(lines))
     kept = add_calendar(keep_first(typed, ["dt", "business_key"], ["part_file", "line_no"])).drop(
@@ -274,7 +275,7 @@ def stage_lines(
             method = "percentile"  # no day can hold more values than all rows together
     thresholds = outlier_thresholds(kept, "dt", quantile=quantile, rank_error=rank_error, method=method)
     flagged = add_outlier_flags(kept, by="dt", thresholds=thresholds)
-    return flagged.select(*STAGED_COLUMNS)
+    return flagged.select(*STAGED_COLUMNS, *extra_columns)
 
 
 def stage_raw(

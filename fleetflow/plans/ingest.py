@@ -18,6 +18,7 @@ from fleetflow.operators import incremental
 from fleetflow.schemas import FEED_FIELDS, STATE_SCHEMA
 from fleetflow.session import run_dir
 from fleetflow.sources import api_pages, raw_layer
+from fleetflow.sources.layers import write_table
 from fleetflow.sources.trip_table import path_exists
 
 
@@ -59,9 +60,9 @@ def run_ingest(
     run resumes from the latest of these and the records that earlier runs saved at
     ``state_root``; with none, it is a first run.  Trips that start at ``before`` or
     later are left to a later run; ``earlier_raw`` raw lines kept elsewhere whose file
-    names the new files must follow.  The row count, newest start and the
-    written files (one entry per page and day) are observed while writing,
-    so the pages are read once; the files go to the layer's manifest.
+    names the new files must follow.  Objects are kept whole.  The new files (one per page and
+    day) are entered in the layer's manifest before they are written, so a rerun after a stop
+    anywhere writes later files; the row count and newest start are observed while writing.
     """
     spark = responses.sparkSession
     if lost := api_pages.lost_pages(responses):
@@ -72,27 +73,20 @@ def run_ingest(
     rows = incremental.fetched_rows(api_pages.page_rows(api_pages.delivered_pages(responses)), bound)
     if before is not None:
         rows = rows.where(F.col("start_utc") < F.lit(before))
-    # Parse the page bodies once: numbering the files and writing the lines both read this
+    # Parse the page bodies once: naming the files and writing the lines both read this
     # copy, and a missing start fails the run here, before the raw layer is touched.
     work = run_dir(spark, "ingest-work")
-    rows.write.parquet(work)
-    rows = spark.read.parquet(work)
+    rows = write_table(rows.select("page_offset", "page_pos", "object", "start_utc", "dt"), f"{work}/rows")
 
     first = raw_layer.next_number(spark, raw_root, earlier_raw)
-    lines = raw_layer.assign_arrival(rows, first)
-
-    seen = Observation("ingest")
-    observed = lines.observe(
-        seen,
-        F.max("start_utc").alias("max_start"),
-        F.count(F.lit(1)).alias("rows"),
-        F.collect_set(F.struct("part_file", "dt")).alias("files"),
-    )
-    raw_layer.append_lines(observed, raw_root)
-    metrics = seen.get
-    files = [(f["part_file"], f["dt"]) for f in metrics.get("files") or []]
-    if files:
-        raw_layer.record_files(spark.createDataFrame(files, "part_file string, dt string"), raw_root)
+    files = raw_layer.reserve_files(rows, raw_root, first, f"{work}/files")
+    metrics: dict = {}
+    if files is not None:
+        seen = Observation("ingest")
+        lines = raw_layer.assign_arrival(rows, files)
+        observed = lines.observe(seen, F.max("start_utc").alias("max_start"), F.count(F.lit(1)).alias("rows"))
+        raw_layer.append_lines(observed, raw_root)
+        metrics = seen.get
 
     values = incremental.next_state_values(metrics.get("max_start"), metrics.get("rows", 0), state, bound, clock)
     record = state_record(spark, values)

@@ -14,11 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from fleetflow import settings
+from fleetflow.operators.staging import latest_day_names
 from fleetflow.plans.ingest import IngestResult, run_ingest
 from fleetflow.plans.load import LoadResult, run_load
 from fleetflow.plans.marts import MartsResult, build_marts, export_marts
 from fleetflow.plans.stage import StageResult, run_stage
-from fleetflow.sources.raw_layer import list_days, read_raw_layer
+from fleetflow.schemas import RAW_SCHEMA
+from fleetflow.sources.raw_layer import list_days, other_members, read_raw_layer
 
 
 @dataclass
@@ -55,10 +57,12 @@ class RefreshResult:
     exported: dict[str, int]
 
 
-def raw_lines(layout: Layout, earlier_raw: DataFrame | None, spark) -> DataFrame:
-    """All raw lines: those kept elsewhere (``earlier_raw``) plus the layer at ``layout.raw``."""
-    layer = read_raw_layer(spark, layout.raw)
-    return layer if earlier_raw is None else earlier_raw.select(*layer.columns).unionByName(layer)
+def raw_lines(layout: Layout, earlier_raw: DataFrame | None, spark, others: dict[str, str] | None = None) -> DataFrame:
+    """All raw lines: those kept elsewhere (``earlier_raw``) plus the layer at ``layout.raw``, with its ``others`` members."""
+    layer = read_raw_layer(spark, layout.raw, others)
+    if earlier_raw is None:
+        return layer
+    return layer.unionByName(earlier_raw.select(*RAW_SCHEMA.fieldNames()), allowMissingColumns=True)
 
 
 def candidate_days(layout: Layout, earlier_raw: DataFrame | None, spark) -> list[str]:
@@ -78,14 +82,20 @@ def run_refresh(
     initial_trips: DataFrame | None = None,
     max_days: int | None = settings.DAYS_TO_STAGE,
 ) -> RefreshResult:
-    """Run ingest, stage (latest ``max_days`` days), load, marts and export in order."""
+    """Run ingest, stage (latest ``max_days`` days), load, marts and export in order.
+
+    Members that the source has begun to send become columns of the staged days.
+    """
     spark = responses.sparkSession
     ingest = run_ingest(responses, state_log, layout.raw, layout.state, clock, earlier_raw)
+    days = candidate_days(layout, earlier_raw, spark)
+    others = other_members(spark, layout.raw, latest_day_names(None, max_days, days) if max_days is not None else None)
     stage = run_stage(
-        raw_lines(layout, earlier_raw, spark),
+        raw_lines(layout, earlier_raw, spark, others),
         layout.staging,
         max_days,
-        candidate_days=candidate_days(layout, earlier_raw, spark),
+        candidate_days=days,
+        extra_columns=list(others.values()),
     )
     load = run_load(stage.staged, layout.trips, clock, layout.work, initial_trips)
     marts = build_marts(load.table, layout.marts)

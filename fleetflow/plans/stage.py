@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -48,17 +49,18 @@ def run_stage(
     max_days: int | None = settings.DAYS_TO_STAGE,
     quantile: float = settings.OUTLIER_QUANTILE,
     candidate_days: list[str] | None = None,
+    extra_columns: Sequence[str] = (),
 ) -> StageResult:
     """Stage the latest ``max_days`` valid days of ``raw`` (all when None) into ``staging_root``.
 
     Only the staged days are replaced; other days in the staging layer stay.
     Intermediate rows go to a fresh folder under the session's shared folder.
     ``candidate_days`` (the raw layer's day directories) spare reading raw
-    data to choose the days.
+    data to choose the days; ``extra_columns`` of ``raw`` are staged as received.
     """
     lines = staging.select_days(raw, max_days, candidate_days)
     work = run_dir(raw.sparkSession, "stage-work")
-    staged = write_staging(staging.stage_lines(lines, quantile, work_dir=work), staging_root)
+    staged = write_staging(staging.stage_lines(lines, quantile, work_dir=work, extra_columns=extra_columns), staging_root)
     days = lines.select("dt").distinct()
     written = staged.join(F.broadcast(days), "dt", "left_semi")
     return StageResult(staged=written, audit=stage_audit(lines, written))

@@ -35,9 +35,6 @@ RAW_SCHEMA = T.StructType(
     + [T.StructField(name, T.StringType()) for name in FEED_FIELDS]
 )
 
-# One JSON object of an API page: every feed field as text.
-API_ROW_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in FEED_FIELDS])
-
 # Fields of the business key, in hashing order.
 KEY_FIELDS = (
     "trip_start_timestamp",

@@ -11,11 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fleetflow.schemas import API_ROW_SCHEMA, FEED_FIELDS
-
-PAGE_BODY_SCHEMA = T.ArrayType(API_ROW_SCHEMA)
+from fleetflow.functions.json_text import array_elements, object_members
+from fleetflow.schemas import FEED_FIELDS
 
 
 def delivered_pages(responses: DataFrame) -> DataFrame:
@@ -36,16 +34,18 @@ def lost_pages(responses: DataFrame) -> list[int]:
 
 
 def page_rows(pages: DataFrame) -> DataFrame:
-    """One row per trip object of the pages: ``page_offset``, ``page_pos`` (from 0) and the fields.
+    """One row per trip object of the pages: ``page_offset``, ``page_pos`` (from 0), ``object`` and the fields.
 
-    Fields absent from an object are NULL; the nested pickup point is kept as
-    compact JSON text.  A body that is cut off or no JSON array fails the read,
-    so that no page is lost unseen.  Parsing and exploding stay within each page's task.
+    ``object`` is the whole object as compact JSON, with every member and number as
+    received; of the fields, those the object lacks are NULL and nested ones JSON text.
+    A body that is not one whole JSON array fails the read, so that no
+    page is lost unseen.  Parsing and exploding stay within each page's task.
     """
     broken = F.raise_error(F.concat(F.lit("no JSON array in the page at offset "), F.col("page_offset").cast("string")))
-    trips = F.coalesce(F.from_json("body", PAGE_BODY_SCHEMA, {"mode": "FAILFAST"}), broken.cast(PAGE_BODY_SCHEMA))
-    exploded = pages.select("page_offset", F.posexplode(trips).alias("page_pos", "trip"))
-    return exploded.select("page_offset", "page_pos", *[F.col(f"trip.{f}").alias(f) for f in FEED_FIELDS])
+    objects = F.coalesce(array_elements(F.col("body")), broken.cast("array<string>"))
+    exploded = pages.select("page_offset", F.posexplode(objects).alias("page_pos", "object"))
+    rows = exploded.withColumn("_members", object_members(F.col("object")))
+    return rows.select("page_offset", "page_pos", "object", *[F.col("_members")[f].alias(f) for f in FEED_FIELDS])
 
 
 def page_audit(responses: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def write_staging(staged: DataFrame, root: str, by: str = "dt") -> DataFrame:
         .partitionBy(by)
         .parquet(root)
     )
-    return read_staging(staged.sparkSession, root, staged.schema if by != "dt" else None)
+    return read_staging(staged.sparkSession, root, staged.schema if by != "dt" or len(staged.columns) > len(STAGED_COLUMNS) else None)
 
 
 def read_staging(spark: SparkSession, root: str, schema=None) -> DataFrame:

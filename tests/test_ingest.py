@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetflow.operators import incremental
+from fleetflow.functions.json_text import array_elements, object_members
 from fleetflow.plans.ingest import run_ingest
-from fleetflow.sources import api_pages
-from fleetflow.sources.raw_layer import part_file_name, read_raw_layer
+from fleetflow.plans.stage import run_stage
+from fleetflow.sources import api_pages, raw_layer
+from fleetflow.sources.raw_layer import other_members, part_file_name, read_raw_layer
 
 UTC = dt.timezone.utc
 CLOCK = dt.datetime(2024, 1, 31, tzinfo=UTC)
@@ -111,7 +113,7 @@ def test_day_listing_matches_the_written_layer(spark, tmp_root):
 
 def test_lost_or_broken_pages_stop_the_run(spark, tmp_root):
     whole = page("2024-01-30T10:00:00.000")
-    for body, status in ((whole[:-9], 200), ("null", 200), ("<html>busy</html>", 503)):
+    for body, status in ((whole[:-9], 200), ("null", 200), (whole[1:-1], 200), (whole + "<html>cut", 200), ("<html>busy</html>", 503)):
         pull = responses(spark, [(0, 1, 200, whole), (5000, 1, status, body)])
         with pytest.raises(Exception, match="page|JSON|json"):
             run_ingest(pull, None, tmp_root + "/raw", tmp_root + "/state", CLOCK)
@@ -132,3 +134,43 @@ def test_file_names_sort_by_number(spark):
     numbers = [1, 99_999, 100_000, 100_001, 12_345_678]
     names = [r[0] for r in spark.createDataFrame([(n,) for n in numbers], "n long").select(part_file_name(F.col("n"))).collect()]
     assert names == sorted(names) and len(set(names)) == 5
+
+
+def test_json_is_taken_apart_as_received(spark):
+    text = r'''[ {"a": "5 \" 1.50", "n": 1.50, "p": {"c": [-2.0e3, 41.880], "t": "1\\" }, "z": null, "b": true}, {} ]'''
+    first, second = r'''{"a":"5 \" 1.50","n":1.50,"p":{"c":[-2.0e3,41.880],"t":"1\\"},"z":null,"b":true}''', "{}"
+    rows = spark.createDataFrame([(text,)], "t string").select(F.explode(array_elements(F.col("t"))).alias("o"))
+    assert [r.o for r in rows.collect()] == [first, second]
+    assert [r[0] for r in rows.select(object_members(F.col("o"))).collect()] == [
+        {"a": '5 " 1.50', "n": "1.50", "p": r'''{"c":[-2.0e3,41.880],"t":"1\\"}''', "z": None, "b": "true"}, {}]
+
+
+def test_new_members_reach_the_staged_days(spark, tmp_root):
+    trips = [{"trip_id": f"t{i}", "trip_start_timestamp": f"2024-01-{20 + i}T10:00:00"} for i in range(3)]
+    trips[1] |= {"surchargeCode": " X ", "Fare": "9", "tripId": "clash", "zone": {"name": "a b", "at": [1.0, 2]}}
+    resp = responses(spark, [(0, 1, 200, json.dumps(trips).replace("[1.0, 2]", "[1.10, 2]"))])
+    run_ingest(resp, None, tmp_root + "/raw", tmp_root + "/state", CLOCK)
+    others = other_members(spark, tmp_root + "/raw")
+    assert others == {"surchargeCode": "surcharge_code", "zone": "zone"}  # Fare and tripId lead to listed columns
+    assert other_members(spark, tmp_root + "/raw", ["2024-01-20", "2024-01-22"]) == {}
+    staged = run_stage(read_raw_layer(spark, tmp_root + "/raw", others), tmp_root + "/staging", None, extra_columns=list(others.values())).staged
+    assert [(r.trip_id, r.fare, r.surcharge_code, r.zone) for r in staged.orderBy("dt").collect()] == [
+        ("t0", None, None, None), ("t1", None, " X ", '{"name":"a b","at":[1.10,2]}'), ("t2", None, None, None)]
+
+
+def test_a_rerun_after_any_stop_writes_later_files(spark, tmp_root, monkeypatch):
+    resp = responses(spark, [(n * 5000, 1, 200, page(f"2024-01-2{n}T10:00:00", "2024-01-29T00:00:00")) for n in range(4)])
+    for step in ("append_lines", "assign_arrival"):
+        with monkeypatch.context() as stopped:
+            stopped.setattr(raw_layer, step, lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                run_ingest(resp, None, tmp_root + "/raw", tmp_root + "/state", CLOCK)
+    with monkeypatch.context() as stopped:  # after the lines are written, before the cursor is saved
+        stopped.setattr(incremental, "next_state_values", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run_ingest(resp, None, tmp_root + "/raw", tmp_root + "/state", CLOCK)
+    seen = {r.part_file for r in read_raw_layer(spark, tmp_root + "/raw").collect()}
+    assert len(seen) == 8 and not os.path.exists(tmp_root + "/state")
+    lines = run_ingest(resp, None, tmp_root + "/raw", tmp_root + "/state", CLOCK).lines
+    later = {r.part_file for r in read_raw_layer(spark, tmp_root + "/raw").collect()} - seen
+    assert lines.count() == 8 and sorted(later) == [f"part-{n:05}.jsonl.gz" for n in range(25, 33)]
