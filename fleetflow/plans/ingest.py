@@ -19,7 +19,7 @@ from fleetflow.schemas import FEED_FIELDS, STATE_SCHEMA
 from fleetflow.session import run_dir
 from fleetflow.sources import api_pages, raw_layer
 from fleetflow.sources.layers import write_table
-from fleetflow.sources.trip_table import path_exists
+from fleetflow.sources.dated_table import path_exists
 
 
 @dataclass

@@ -15,6 +15,7 @@ from fleetflow.sources import trip_table
 class LoadResult:
     table: DataFrame  # the whole trip table after the upsert
     audit: DataFrame  # one row: partitions, attempted, inserted, updated
+    dates: list[_dt.date | None]  # the trip dates that the load replaced
 
 
 def run_load(
@@ -37,5 +38,5 @@ def run_load(
     # audit all read it back instead of recomputing staging.
     load.conform(staged, keep=("dt",)).write.mode("overwrite").parquet(work_dir + "/batch")
     batch = spark.read.parquet(work_dir + "/batch")
-    table, growth = trip_table.upsert(spark, table_path, batch, loaded_at, work_dir + "/rewritten")
-    return LoadResult(table=table, audit=load.load_audit(batch, 0, growth))
+    done = trip_table.upsert(spark, table_path, batch, loaded_at, work_dir + "/new-rows")
+    return LoadResult(table=done.table, audit=load.load_audit(batch, 0, done.growth), dates=done.dates)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fleetflow.functions.json_text import object_members
 from fleetflow.functions.naming import snake_case
 from fleetflow.schemas import RAW_SCHEMA, STAGED_COLUMNS
-from fleetflow.sources.trip_table import path_exists
+from fleetflow.sources.dated_table import path_exists
 
 # File names sort by number: past five digits, a letter puts them after all earlier ones.
 PART_FILE_FORMAT = "part-%05d.jsonl.gz"

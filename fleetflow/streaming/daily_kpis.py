@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetflow.operators import marts
 from fleetflow.operators.staging import add_calendar, type_trips, valid_days
-from fleetflow.sources.trip_table import path_exists
+from fleetflow.sources.dated_table import path_exists
 from fleetflow.streaming.stage_dedupe import new_first_copies
 
 KPI_INPUT_COLUMNS = ("dt", "business_key", "part_file", "line_no", "trip_date", "fare", "tips", "trip_seconds")

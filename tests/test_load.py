@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetflow.operators import load, staging
 from fleetflow.plans.load import run_load
 from fleetflow.plans.stage import run_stage
 from fleetflow.schemas import TRIP_COLUMNS, TRIP_TABLE_SCHEMA
-from fleetflow.sources import trip_table
+from fleetflow.sources import dated_table, trip_table
 from tests.rows import golden, raw_rows, trip
 
 CLOCK = dt.datetime(2024, 4, 30, 7, 0, tzinfo=dt.timezone.utc)
@@ -80,9 +82,37 @@ def test_later_day_wins_and_moved_keys_do_not_double(spark, tmp_root):
         [("k1", dt.date(2024, 1, 6), 2.0, "2024-01-06"), ("k1", dt.date(2024, 1, 6), 3.0, "2024-01-07")],
         "business_key string, trip_date date, fare double, dt string",
     )
-    table, growth = trip_table.upsert(spark, path, load.conform(batch, keep=("dt",)), CLOCK, tmp_root + "/work")
-    rows = table.collect()
-    assert len(rows) == 1 and rows[0].fare == 3.0 and growth == 0
+    done = trip_table.upsert(spark, path, load.conform(batch, keep=("dt",)), CLOCK, tmp_root + "/work")
+    rows = done.table.collect()
+    assert len(rows) == 1 and rows[0].fare == 3.0 and done.growth == 0
+    assert set(done.dates) == {None, dt.date(2024, 1, 6)}
+
+
+def test_a_stop_at_any_step_leaves_the_old_table(spark, tmp_root, monkeypatch):
+    path = tmp_root + "/trips"
+    staged = staged_golden(spark, tmp_root)
+    run_load(staged.where("dt = '2024-01-06'"), path, CLOCK, tmp_root + "/w1")
+    before = sorted(trip_table.read_trip_table(spark, path).collect())
+    for module, step in ((trip_table, "write_trips"), (dated_table, "commit")):
+        with monkeypatch.context() as stopped:
+            stopped.setattr(module, step, lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                run_load(staged, path, LATER, tmp_root + "/w2")
+        assert sorted(trip_table.read_trip_table(spark, path).collect()) == before
+    assert run_load(staged, path, LATER, tmp_root + "/w3").table.count() == len(before) + 1
+
+
+def test_an_upsert_reads_its_dates_and_the_moved_trips_only(spark, tmp_root, monkeypatch):
+    path = tmp_root + "/trips"
+    run_load(staged_golden(spark, tmp_root), path, CLOCK, tmp_root + "/w1")
+    plans = []
+    monkeypatch.setattr(load, "affected_dates", lambda stored, rows: plans.append(stored) or rows.select("trip_date").distinct())
+    monkeypatch.setattr(trip_table, "write_trips", lambda rows, _: plans.append(rows) or 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        run_load(staged_golden(spark).where("dt = '2024-01-08'"), path, LATER, tmp_root + "/w2")
+    explained = [spark._jvm.PythonSQLUtils.explainString(p._jdf.queryExecution(), "formatted") for p in plans]
+    lookup, rewrite = (re.search(r"PartitionFilters: (\[.*)", text)[1] for text in explained)
+    assert "moved" in lookup and "2024-01-08" in rewrite
 
 
 def test_schema_evolution_in_place(spark, tmp_root):
