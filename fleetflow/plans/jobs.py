@@ -352,6 +352,17 @@ def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     return plan_marts.counts_frame(spark, ["mart", "row_count"], list(result.row_counts.items()))
 
 
+def refresh_touched_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the seven latest days, then recompute only the days the load changed in each mart; one row per mart and day."""
+    prepare(spark)
+    base = run_dir(spark, "touched-marts")
+    create_trip_table(spark, f"{base}/trips", _trips(spark, folder))
+    plan_marts.refresh_marts(spark, f"{base}/trips", f"{base}/marts")
+    stage = run_stage(_raw(spark, folder), f"{base}/staging", settings.DAYS_TO_STAGE)
+    run_load(stage.staged, f"{base}/trips", clock_or_default(None), f"{base}/work")
+    return plan_marts.refreshed_days(plan_marts.refresh_marts(spark, f"{base}/trips", f"{base}/marts"))
+
+
 def _exported(spark: SparkSession, folder: str):
     base = run_dir(spark, "export")
     result = plan_marts.build_marts(_trips(spark, folder), base + "/marts")

@@ -1,4 +1,4 @@
-"""The whole refresh: ingest, stage, load, rebuild marts, export.
+"""The whole refresh: ingest, stage, load, bring marts up to date, export.
 
 Steps run in order and the first failure stops the run (an exception
 propagates; later steps never start).  Each step publishes before the next
@@ -17,7 +17,7 @@ from fleetflow import settings
 from fleetflow.operators.staging import latest_day_names
 from fleetflow.plans.ingest import IngestResult, run_ingest
 from fleetflow.plans.load import LoadResult, run_load
-from fleetflow.plans.marts import MartsResult, build_marts, export_marts
+from fleetflow.plans.marts import MartsResult, export_marts, refresh_marts
 from fleetflow.plans.stage import StageResult, run_stage
 from fleetflow.schemas import RAW_SCHEMA
 from fleetflow.sources.raw_layer import list_days, other_members, read_raw_layer
@@ -98,6 +98,6 @@ def run_refresh(
         extra_columns=list(others.values()),
     )
     load = run_load(stage.staged, layout.trips, clock, layout.work, initial_trips)
-    marts = build_marts(load.table, layout.marts)
+    marts = refresh_marts(spark, layout.trips, layout.marts)
     exported = export_marts(marts, layout.exports)
     return RefreshResult(ingest=ingest, stage=stage, load=load, marts=marts, exported=exported)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 COMMITS = "_commits"
-COMMIT_SCHEMA = "number bigint, folder string, trip_date date, every_date boolean"
+# ``source`` is the commit of another table up to which the written rows follow it.
+COMMIT_SCHEMA = "number bigint, folder string, trip_date date, every_date boolean, source bigint"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -48,6 +49,24 @@ def exists(spark: SparkSession, root: str) -> bool:
     return path_exists(spark, f"{root}/{COMMITS}")
 
 
+def read_folder(spark: SparkSession, root: str, folder: str, schema: StructType) -> DataFrame:
+    """The rows of one write, committed or not."""
+    return spark.read.schema(schema).parquet(f"{root}/folder={folder}")
+
+
+def last_source(spark: SparkSession, root: str) -> int | None:
+    """The ``source`` of the last commit (None without one)."""
+    return max(_commits(spark, root), key=lambda r: r.number).source if exists(spark, root) else None
+
+
+def changed_dates(spark: SparkSession, root: str, since: int | None) -> tuple[int, list[_dt.date | None] | None]:
+    """The last commit, and the dates written after commit ``since``; None instead of dates if it may be any."""
+    rows = _commits(spark, root)
+    newer = [r for r in rows if since is None or r.number > since]
+    every = since is None or any(r.every_date for r in newer)
+    return rows[-1].number, None if every else sorted({r.trip_date for r in newer}, key=str)
+
+
 def read(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """The table as last committed, with the columns of ``schema`` (those a folder lacks are NULL)."""
     whole, owner = "", {}
@@ -71,10 +90,12 @@ def write(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> tuple
     return folder, seen.get.get("rows", 0)
 
 
-def commit(spark: SparkSession, root: str, folder: str, dates: Iterable[_dt.date | None] | None = None) -> None:
+def commit(
+    spark: SparkSession, root: str, folder: str, dates: Iterable[_dt.date | None] | None = None, source: int | None = None
+) -> None:
     """From now on, take the given trip dates (all when None) from ``folder``; a date without rows there is empty."""
     number = 1 + max((r.number for r in _commits(spark, root)), default=0) if exists(spark, root) else 1
-    rows = [(number, folder, None, True)] if dates is None else [(number, folder, day, False) for day in set(dates)]
+    rows = [(number, folder, None, True, source)] if dates is None else [(number, folder, day, False, source) for day in set(dates)]
     if rows:
         # One task writes one file, which appears whole or not at all.
         spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
