@@ -12,19 +12,21 @@ import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow import settings
 from fleetflow.functions.keys import joined_key, number_part, text_part, time_part
 from fleetflow.functions.parsing import is_valid_day, parse_iso_trimmed, parse_number_trimmed, strip
 from fleetflow.operators.partitioning import spread
-from fleetflow.operators.quantiles import banded_quantiles
+from fleetflow.operators.quantiles import exact_quantiles
 from fleetflow.schemas import FEED_FIELDS, KEY_FIELDS, STAGED_COLUMNS
 
 # Numeric feed fields typed at staging; the other fields keep their text.
 STAGED_NUMBERS = ("trip_miles", "fare", "tips", "trip_seconds")
 STAGED_TIMES = ("trip_start_timestamp", "trip_end_timestamp")
+# Copies of a trip within a day, and the order in which they arrived.
+FIRST_COPY = (("dt", "business_key"), ("part_file", "line_no"))
 
 
 # Fields trimmed once and then parsed or canonicalised for the key.
@@ -126,37 +128,22 @@ def outlier_thresholds(
     measures: Iterable[str] = settings.OUTLIER_MEASURES,
     quantile: float = settings.OUTLIER_QUANTILE,
     rank_error: float | None = None,
-    method: str = settings.QUANTILE_METHOD,
 ) -> DataFrame:
     """Per ``by`` value: count of non-NULL values and the quantile of each measure.
 
     The exact quantile interpolates linearly between the order statistics
-    around position ``quantile * (n - 1)``.  ``method="banded"`` finds it
-    without gathering a day's values in one task (see ``operators.quantiles``);
-    ``method="percentile"`` uses Spark's ``percentile``, whose final merge
-    holds a day's distinct values in one task.  ``method="auto"`` (the
-    default) counts each day's values first and uses ``percentile`` only when
-    no day has more than ``EXACT_GROUP_LIMIT`` of them.  With
+    around position ``quantile * (n - 1)`` (see ``operators.quantiles``).  With
     ``rank_error`` the threshold comes from ``percentile_approx`` instead,
     whose rank is within ``rank_error * n`` of the exact one and whose memory
     is fixed.
     """
     measures = tuple(measures)
-    if rank_error is None and method == "auto":
-        counts = df.groupBy(by).agg(*[F.count(m).alias(f"n_{m}") for m in measures])
-        largest = counts.select(F.greatest(*[F.max(f"n_{m}") for m in measures])).first()[0] or 0
-        method = "banded" if largest > settings.EXACT_GROUP_LIMIT else "percentile"
-    if rank_error is None and method == "banded":
-        return banded_quantiles(df, by, measures, quantile)
+    if rank_error is None:
+        return exact_quantiles(df, by, measures, quantile)
     aggs = []
     for m in measures:
-        aggs.append(F.count(m).alias(f"n_{m}"))
-        if rank_error is None:
-            aggs.append(F.percentile(F.col(m), F.lit(quantile)).alias(f"t_{m}"))
-        else:
-            aggs.append(
-                F.percentile_approx(F.col(m), quantile, accuracy_for(rank_error)).cast("double").alias(f"t_{m}")
-            )
+        approx = F.percentile_approx(F.col(m), quantile, accuracy_for(rank_error))
+        aggs += [F.count(m).alias(f"n_{m}"), approx.cast("double").alias(f"t_{m}")]
     return df.groupBy(by).agg(*aggs)
 
 
@@ -247,6 +234,23 @@ def select_days(
     return valid.where(F.col("dt").isin(latest_day_names(raw, max_days, candidates)))
 
 
+def first_copies(lines: DataFrame) -> DataFrame:
+    """Typed lines with their key, only the first copy of each (dt, key)."""
+    return keep_first(type_trips(spread(lines)), *FIRST_COPY)
+
+
+def derive_columns(
+    kept: DataFrame,
+    quantile: float = settings.OUTLIER_QUANTILE,
+    rank_error: float | None = None,
+    extra_columns: Sequence[str] = (),
+) -> DataFrame:
+    """Staged rows from first copies of whole days: calendar columns and daily outlier flags added."""
+    thresholds = outlier_thresholds(kept, "dt", quantile=quantile, rank_error=rank_error)
+    flagged = add_outlier_flags(add_calendar(kept), by="dt", thresholds=thresholds)
+    return flagged.select(*STAGED_COLUMNS, *extra_columns)
+
+
 def stage_lines(
     lines: DataFrame,
     quantile: float = settings.OUTLIER_QUANTILE,
@@ -262,20 +266,11 @@ def stage_lines(
     and the thresholds read only the three measure columns back.  Output
     columns follow ``STAGED_COLUMNS``; ``extra_columns`` of the lines come after them as received.
     """
-    typed = type_trips(spread(lines))
-    kept = add_calendar(keep_first(typed, ["dt", "business_key"], ["part_file", "line_no"])).drop(
-        "part_file", "line_no"
-    )
-    method = settings.QUANTILE_METHOD
+    kept = first_copies(lines)
     if work_dir is not None:
-        seen = Observation("kept")
-        kept.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(work_dir)
+        kept.write.mode("overwrite").parquet(work_dir)
         kept = kept.sparkSession.read.schema(kept.schema).parquet(work_dir)
-        if method == "auto" and seen.get.get("rows", 0) <= settings.EXACT_GROUP_LIMIT:
-            method = "percentile"  # no day can hold more values than all rows together
-    thresholds = outlier_thresholds(kept, "dt", quantile=quantile, rank_error=rank_error, method=method)
-    flagged = add_outlier_flags(kept, by="dt", thresholds=thresholds)
-    return flagged.select(*STAGED_COLUMNS, *extra_columns)
+    return derive_columns(kept, quantile, rank_error, extra_columns)
 
 
 def stage_raw(

@@ -29,11 +29,6 @@ JDBC_BATCH_SIZE = 1000
 OUTLIER_QUANTILE = 0.999
 # Measures that get an outlier flag.
 OUTLIER_MEASURES = ("trip_miles", "fare", "trip_seconds")
-# How exact daily quantiles are found: "auto", "banded" (bounded memory per task) or "percentile".
-QUANTILE_METHOD = "auto"
-# With "auto", Spark's percentile is used when no day holds more values than this (its memory
-# is bounded by the distinct values, so by this count); larger days use the banded method.
-EXACT_GROUP_LIMIT = 2_000_000
 # Rank error of the approximate outlier thresholds (fraction of the day's values).
 APPROX_RANK_ERROR = 0.0005
 # Relative standard deviation of the approximate distinct taxi count.

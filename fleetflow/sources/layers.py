@@ -14,9 +14,14 @@ from fleetflow.schemas import STAGED_COLUMNS, STAGED_SCHEMA
 
 
 def write_staging(staged: DataFrame, root: str, by: str = "dt") -> DataFrame:
-    """Write staged rows as Parquet partitioned by day, replacing only those days."""
+    """Write staged rows as Parquet partitioned by day, replacing only those days.
+
+    Adaptive execution deals each day to as many tasks as its size needs, so a
+    backfill leaves few files a day.
+    """
     (
-        staged.write.mode("overwrite")
+        staged.hint("rebalance", by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
         .parquet(root)

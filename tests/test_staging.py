@@ -93,9 +93,9 @@ def test_staging_plan_has_no_python_and_prunes_days(spark, data_dir):
     assert f"PushedFilters: [In(dt, [{','.join(days)}])" in plan
 
 
-@pytest.mark.parametrize("method", ["banded", "percentile", "auto"])
-def test_quantile_methods_agree(spark, method):
-    # Made-up measures: repeated values, NULLs, a day with one value and a day with none.
+@pytest.mark.parametrize("quantile", [0.0, 0.5, 0.999, 1.0])
+def test_quantiles_equal_percentile(spark, quantile):
+    # Made-up measures: repeated values, NULLs, a day with one value, a day with none and a day of ties.
     rows = []
     for i in range(600):
         day = "2024-01-0" + str(1 + i % 3)
@@ -103,9 +103,12 @@ def test_quantile_methods_agree(spark, method):
         rows.append(trip(day, "part-1", i, f"{day}T10:00:00", None, f"T{i}", "1", "1", v, v, "0", v, "Cash"))
     rows.append(trip("2024-01-05", "part-1", 900, "2024-01-05T10:00:00", None, "X", "1", "1", "4", "4", "0", "4", "Cash"))
     rows.append(trip("2024-01-06", "part-1", 901, "2024-01-06T10:00:00", None, "Y", "1", "1", None, None, "0", None, "Cash"))
+    rows += [trip("2024-01-07", "part-1", i, "2024-01-07T10:00:00", None, f"T{i}", "1", "1", "2", "2", "0", "2", "Cash") for i in range(300)]
     kept = staging.type_trips(raw_rows(spark, rows))
-    got = {r.dt: r for r in staging.outlier_thresholds(kept, method=method).collect()}
-    want = {r.dt: r for r in staging.outlier_thresholds(kept, method="percentile").collect()}
+    measures = ("trip_miles", "fare", "trip_seconds")
+    got = {r.dt: r for r in staging.outlier_thresholds(kept, quantile=quantile).collect()}
+    aggs = [a for m in measures for a in (F.count(m).alias(f"n_{m}"), F.percentile(m, quantile).alias(f"t_{m}"))]
+    want = {r.dt: r for r in kept.groupBy("dt").agg(*aggs).collect()}
     assert got.keys() == want.keys()
     for day in want:
         for m in ("trip_miles", "fare", "trip_seconds"):
