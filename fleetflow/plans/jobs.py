@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow import settings
-from fleetflow.operators import columns, load, marts, quality, staging
+from fleetflow.operators import checks, columns, load, marts, quality, staging
 from fleetflow.operators.partitioning import spread
 from fleetflow.plans import marts as plan_marts
+from fleetflow.plans import star_schema
 from fleetflow.plans.ingest import run_ingest
 from fleetflow.plans.load import run_load
+from fleetflow.plans.quality_gate import run_quality_gate
 from fleetflow.plans.refresh import Layout, run_refresh
 from fleetflow.plans.stage import run_stage
 from fleetflow.schemas import KEY_FIELDS
@@ -363,6 +365,21 @@ def refresh_touched_marts(spark: SparkSession, folder: str) -> DataFrame:
     return plan_marts.refreshed_days(plan_marts.refresh_marts(spark, f"{base}/trips", f"{base}/marts"))
 
 
+def data_quality_gate(spark: SparkSession, folder: str, blocking: Sequence[str] = ()) -> DataFrame:
+    """Check the trip table, store the failing trips, and report failures per day; ``blocking`` checks stop the job."""
+    prepare(spark)
+    trips = _trips(spark, folder)
+    run_quality_gate(trips, run_dir(spark, "quality") + "/failures", blocking)
+    return checks.failures_by_day(trips)
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip table as facts and dimensions; the facts joined back to their labels."""
+    prepare(spark)
+    base = run_dir(spark, "star")
+    return star_schema.labelled_facts(star_schema.build_star_schema(_trips(spark, folder), f"{base}/star", f"{base}/work"))
+
+
 def _exported(spark: SparkSession, folder: str):
     base = run_dir(spark, "export")
     result = plan_marts.build_marts(_trips(spark, folder), base + "/marts")

@@ -537,6 +537,44 @@ EXPORT_MARTS_CSV = f"SELECT mart, n AS rows_exported FROM ({_MART_COUNTS})"
 # Rows found in each export folder against the mart's rows.
 EXPORT_AUDIT = f"SELECT mart, n AS rows_written, n AS rows_expected FROM ({_MART_COUNTS})"
 
+_DAYS_OF_MARTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS mart, trip_date, count(*) AS n, sum(total_revenue) AS revenue "
+    f"FROM ({sql.replace('loaded_trips', 'changed')}) GROUP BY trip_date"
+    for name, sql in _MART_SQL.items()
+)
+# Each mart's rows on the days that the upsert changed: those of its batch and of the stored rows it replaced.
+REFRESH_TOUCHED_MARTS = f"""
+WITH changed AS MATERIALIZED ({LOAD_UPSERT_TRIPS}),
+written AS (SELECT business_key, trip_date FROM changed WHERE loaded_at = TIMESTAMPTZ '2024-04-30 07:00:00+00'),
+touched AS (
+  SELECT trip_date FROM written
+  UNION SELECT l.trip_date FROM loaded_trips l JOIN written w ON l.business_key = w.business_key
+),
+marts AS ({_DAYS_OF_MARTS})
+SELECT m.mart, t.trip_date, coalesce(d.n, 0) AS row_count, d.revenue AS total_revenue
+FROM (SELECT DISTINCT mart FROM marts) m CROSS JOIN touched t
+LEFT JOIN marts d ON d.mart = m.mart AND d.trip_date = t.trip_date
+WHERE t.trip_date IS NOT NULL
+"""
+
+# Failing rows per trip date and check of the trip table.
+DATA_QUALITY_GATE = """
+WITH checked AS (
+  SELECT trip_date, unnest([
+    {'name': 'key_format', 'failed': NOT regexp_full_match(business_key, '[0-9a-f]{64}')},
+    {'name': 'start_missing', 'failed': trip_start_timestamp IS NULL},
+    {'name': 'calendar', 'failed': trip_start_timestamp IS NOT NULL AND (
+      trip_date IS DISTINCT FROM trip_start_timestamp::DATE OR trip_hour IS DISTINCT FROM hour(trip_start_timestamp)
+      OR weekday IS DISTINCT FROM isodow(trip_start_timestamp) - 1 OR is_weekend IS DISTINCT FROM (isodow(trip_start_timestamp) > 5))},
+    {'name': 'end_before_start', 'failed': trip_end_timestamp < trip_start_timestamp},
+    {'name': 'negative', 'failed': least(trip_miles, fare, tips, trip_seconds) < 0},
+    {'name': 'text_length', 'failed': greatest(length(taxi_id), length(payment_type), length(trip_id)) > 64 OR length(company) > 128}
+  ]) AS c FROM loaded_trips
+)
+SELECT trip_date, c.name AS check_name, count(*) AS rows_checked, count(*) FILTER (c.failed) AS rows_failed
+FROM checked GROUP BY ALL
+"""
+
 _EXTENDED = f"({_extended_raw()})"
 # The trip table after the whole refresh: pull, stage the seven latest days of the extended raw layer, upsert.
 REFRESH_ALL = upserted(_staging(f"dt IN ({_latest_days(_EXTENDED)})", _EXTENDED))
@@ -572,4 +610,6 @@ BY_JOB = {
     "build_marts": BUILD_MARTS,
     "export_marts_csv": EXPORT_MARTS_CSV,
     "export_audit": EXPORT_AUDIT,
+    "refresh_touched_marts": REFRESH_TOUCHED_MARTS,
+    "data_quality_gate": DATA_QUALITY_GATE,
 }

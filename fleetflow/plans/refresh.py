@@ -1,4 +1,4 @@
-"""The whole refresh: ingest, stage, load, bring marts up to date, export.
+"""The whole refresh: ingest, stage, load, bring marts up to date, check, export.
 
 Steps run in order and the first failure stops the run (an exception
 propagates; later steps never start).  Each step publishes before the next
@@ -9,6 +9,7 @@ rerun after any failure repeats work without changing the result.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from fleetflow.operators.staging import latest_day_names
 from fleetflow.plans.ingest import IngestResult, run_ingest
 from fleetflow.plans.load import LoadResult, run_load
 from fleetflow.plans.marts import MartsResult, export_marts, refresh_marts
+from fleetflow.plans.quality_gate import run_quality_gate
 from fleetflow.plans.stage import StageResult, run_stage
 from fleetflow.schemas import RAW_SCHEMA
 from fleetflow.sources.raw_layer import list_days, other_members, read_raw_layer
@@ -34,6 +36,7 @@ class Layout:
     work: str
     marts: str
     exports: str
+    failures: str
 
     @classmethod
     def under(cls, root: str) -> "Layout":
@@ -45,6 +48,7 @@ class Layout:
             work=f"{root}/work",
             marts=f"{root}/marts",
             exports=f"{root}/exports",
+            failures=f"{root}/failures",
         )
 
 
@@ -81,10 +85,12 @@ def run_refresh(
     earlier_raw: DataFrame | None = None,
     initial_trips: DataFrame | None = None,
     max_days: int | None = settings.DAYS_TO_STAGE,
+    blocking_checks: Collection[str] = (),
 ) -> RefreshResult:
-    """Run ingest, stage (latest ``max_days`` days), load, marts and export in order.
+    """Run ingest, stage (latest ``max_days`` days), load, marts, quality checks and export in order.
 
-    Members that the source has begun to send become columns of the staged days.
+    Members that the source has begun to send become columns of the staged days.  Trips
+    that fail a quality check are listed in the layout's ``failures``; those of ``blocking_checks`` stop the run before the export.
     """
     spark = responses.sparkSession
     ingest = run_ingest(responses, state_log, layout.raw, layout.state, clock, earlier_raw)
@@ -99,5 +105,6 @@ def run_refresh(
     )
     load = run_load(stage.staged, layout.trips, clock, layout.work, initial_trips)
     marts = refresh_marts(spark, layout.trips, layout.marts)
+    run_quality_gate(load.table, layout.failures, blocking_checks)
     exported = export_marts(marts, layout.exports)
     return RefreshResult(ingest=ingest, stage=stage, load=load, marts=marts, exported=exported)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetflow.functions.json_text import object_members
 from fleetflow.functions.naming import snake_case
+from fleetflow.operators.numbering import number_rows
 from fleetflow.schemas import RAW_SCHEMA, STAGED_COLUMNS
 from fleetflow.sources.dated_table import path_exists
 
@@ -138,22 +139,6 @@ class NewFiles:
     days: list[str]
 
 
-def _number_rows(rows: DataFrame, order: Sequence[str], work_dir: str) -> DataFrame:
-    """Add ``number``, counting from 0 in the given order, without a sort in one task.
-
-    Rows are sorted in ranges, one per task; a task's rows count on from those of the
-    tasks before it, of which only the sizes are added up in one place.
-    """
-    place = F.monotonically_increasing_id()  # the task in the upper bits, the row in the lower 33
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", place).write.parquet(work_dir)
-    placed = rows.sparkSession.read.parquet(work_dir).withColumn("_task", F.shiftright("_place", 33))
-    sizes = placed.groupBy("_task").agg(F.count("*").alias("_size"))
-    before = F.sum("_size").over(Window.orderBy("_task")) - F.col("_size")
-    starts = F.broadcast(sizes.select("_task", before.alias("_start")))  # one row per task
-    row = F.col("_place") - F.shiftleft("_task", 33)
-    return placed.join(starts, "_task").withColumn("number", F.col("_start") + row).drop("_place", "_task", "_start")
-
-
 def reserve_files(rows: DataFrame, root: str, first_number: int, work_dir: str) -> NewFiles | None:
     """Name a file for each page and day of ``rows`` and enter it in the manifest; None without rows.
 
@@ -162,7 +147,7 @@ def reserve_files(rows: DataFrame, root: str, first_number: int, work_dir: str)
     spark = rows.sparkSession
     members = rows.select("page_offset", "dt", F.explode_outer(F.json_object_keys("object")).alias("member"))
     files = members.groupBy("page_offset", "dt").agg(F.collect_set("member").alias("members"))
-    numbered = _number_rows(files, ["page_offset", "dt"], work_dir)
+    numbered = number_rows(files, ["page_offset", "dt"], work_dir)
     named = numbered.withColumn("part_file", part_file_name(F.col("number") + first_number))
     named.select("part_file", "dt", "page_offset", "members").write.mode("append").parquet(f"{root}/{MANIFEST}")
     count, days = named.agg(F.count("*"), F.collect_set("dt")).first()
