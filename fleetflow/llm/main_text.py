@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -13,9 +14,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 # A comment, a self-closed drawing or formula, an element whose content is not markup, another declaration, or a tag.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:[^>"']|"[^"]*"|'[^']*')*/>"""
+    r"""<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:[^<>"'/]++|/(?!>)|"[^"]*+"|'[^']*+')*+/>"""
     r"|<(script|style|template|noscript|iframe|textarea|title|svg|math|object)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    r"""|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>""",
     re.DOTALL | re.IGNORECASE,
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
@@ -23,7 +24,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-LEFT_OUT = frozenset("head nav footer aside form button select dialog menu".split())
+LEFT_OUT = frozenset("head nav footer aside button select dialog menu".split())
 ENDED_BY_SAME = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
 BESIDE_TEXT = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation"
@@ -31,16 +32,24 @@ BESIDE_TEXT = re.compile(
     r"|widget|contentinfo|complementary)(?=$|[\s_\d-])",
     re.IGNORECASE,
 )
+# Whole class names of what holds an article; beside them, compound names such as category-advertising say what it is about.
+HOLDERS = frozenset("article content entry main page post single story".split())
 TEXT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?=$|[\s_\d-])", re.IGNORECASE)
-# A class that tells of something elsewhere, such as has-sidebar.
-STATE = re.compile(r"(?:^|(?<=[\s_-]))(?:has|is|no|with|without|hide|show)[_-]\S*", re.IGNORECASE)
+# A class that tells of a state or of something elsewhere, such as has-sidebar or menu-open.
+STATE = re.compile(
+    r"(?:^|(?<=[\s_-]))(?:has|is|no|with|without|hide|show)[_-]\S*|(?:^|(?<=\s))\S*[_-](?:active|closed|collapsed|disabled|enabled|hidden|open|opened|visible)(?=$|\s)",
+    re.IGNORECASE,
+)
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 BONUS = 25
 
 
 @dataclass
 class Element:
-    """An element of the tree; ``out``: it or one around it holds no main text; ``beside``: its own name says so."""
+    """An element of the tree; ``out``: it or one around it holds no main text; ``beside``: its own name says so.
+
+    ``holder`` is the nearest block-level element; ``links`` and ``articles`` count these kinds from the root to here.
+    """
 
     tag: str
     parent: int
@@ -49,6 +58,9 @@ class Element:
     beside: bool = False
     chars: int = 0
     link_chars: int = 0
+    holder: int = 0
+    links: int = 0
+    articles: int = 0
 
     def link_density(self) -> float:
         return self.link_chars / self.chars if self.chars else 0.0
@@ -63,32 +75,51 @@ class Block:
     link_chars: int
 
 
-def _open(tag: str, attributes: str, parent: int, elements: list[Element], in_article: bool) -> Element:
+def _named_beside(names: str, in_article: bool) -> bool:
+    """True if a class, id or role says that an element stands beside the text."""
+    found = BESIDE_TEXT.findall(STATE.sub("", names))
+    if in_article:
+        found = [name for name in found if name.strip(" _-").lower() != "header"]
+    whole = {name.lower() for name in names.split()}
+    return bool(found) and (whole.isdisjoint(HOLDERS) or any(BESIDE_TEXT.fullmatch(name) for name in whole))
+
+
+def _open(tag: str, attributes: str, parent: int, elements: list[Element]) -> Element:
+    in_article = elements[parent].articles > 0
     out = elements[parent].out or tag in LEFT_OUT or (tag == "header" and not in_article)
     score = BONUS if tag in ("article", "main") else 0
-    beside = False
+    beside = tag == "form"
     if attributes and tag not in ("html", "body"):
         for name, value in ATTRIBUTE.findall(attributes):
             name, value = name.lower(), value.strip("\"'")
             if name in ("class", "id", "role"):
-                named_beside = BESIDE_TEXT.search(STATE.sub("", value))
-                beside = beside or bool(named_beside) and not (in_article and named_beside[0].strip(" _-").lower() == "header")
+                beside = beside or _named_beside(value, in_article)
                 score = score or (BONUS if TEXT_NAMES.search(value) else 0)
             else:
                 out = out or name == "hidden" or (name == "aria-hidden" and value == "true") or bool(name == "style" and HIDDEN.search(value))
-    return Element(tag, parent, out or (beside and tag in INLINE), score, beside)
+    around = elements[parent]
+    holder = around.holder if tag in INLINE else len(elements)
+    counts = around.links + (tag == "a"), around.articles + (tag in ("article", "main"))
+    return Element(tag, parent, out or (beside and tag in INLINE), score, beside, 0, 0, holder, *counts)
 
 
-def _leave_out_beside(elements: list[Element]) -> None:
-    """Mark what is inside elements named as beside the text, but for those that hold an article or main element.
+def _leave_out_beside(elements: list[Element], blocks: list[Block]) -> None:
+    """Mark what is inside forms and elements named as beside the text, but for those that hold an article or main element.
 
     Articles inside another article, or named as beside the text themselves, are comments or teasers and do not count.
+    A form around most of the page's text is no form to fill in, but a wrapper.
     """
+    chars = [0] * len(elements)
+    for block in blocks:
+        chars[block.element] += len(block.text)
+    for i in range(len(elements) - 1, 0, -1):
+        chars[elements[i].parent] += chars[i]
     inside = [False] * len(elements)
     holds = [False] * len(elements)
     for i, element in enumerate(elements[1:], 1):
         inside[i] = inside[element.parent] or elements[element.parent].tag == "article"
-        holds[i] = element.tag == "main" or (element.tag == "article" and not inside[i] and not element.beside)
+        article = element.tag == "article" and not inside[i] and not element.beside
+        holds[i] = element.tag == "main" or article or (element.tag == "form" and 2 * chars[i] > chars[0])
     for i in range(len(elements) - 1, 0, -1):
         holds[elements[i].parent] |= holds[i]
     for i, element in enumerate(elements[1:], 1):
@@ -99,28 +130,31 @@ def _leave_out_beside(elements: list[Element]) -> None:
 def read_tree(html: str) -> tuple[list[Element], list[Block]]:
     """Elements and text blocks of a page in order; unclosed and stray tags are forgiven."""
     elements, blocks = [Element("", -1, False)], []
-    stack, pieces = [0], []
+    stack, pieces, open_tags = [0], [], Counter()
 
     def end_block() -> None:
         text = " ".join("".join(p for p, _ in pieces).split())
         if text:
-            holder = next(i for i in reversed(stack) if elements[i].tag not in INLINE)
+            holder = elements[stack[-1]].holder
             if not elements[holder].out:
                 blocks.append(Block(holder, text, sum(len(p.strip()) for p, linked in pieces if linked)))
         pieces.clear()
 
     def close_until(tag: str, within: tuple[str, ...] = ()) -> None:
+        if not open_tags[tag]:
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if elements[stack[depth]].tag == tag:
+                open_tags.subtract(elements[i].tag for i in stack[depth:])
                 del stack[depth:]
                 return
             if elements[stack[depth]].tag in within:
                 return
 
-    place = links = articles = 0
+    place = 0
     for token in TOKEN.finditer(html):
         if token.start() > place and not elements[stack[-1]].out:
-            pieces.append((unescape(html[place : token.start()]), links > 0))
+            pieces.append((unescape(html[place : token.start()]), elements[stack[-1]].links > 0))
         place = token.end()
         if not token[3]:
             continue
@@ -137,15 +171,13 @@ def read_tree(html: str) -> tuple[list[Element], list[Block]]:
                 close_until(tag, ENDED_BY_SAME[tag])
             if tag not in INLINE:
                 close_until("p", ("table", "article", "div", "section", "blockquote", "li", "td"))
-            elements.append(_open(tag, token[4], stack[-1], elements, articles > 0))
+            elements.append(_open(tag, token[4], stack[-1], elements))
             stack.append(len(elements) - 1)
-        if tag in ("a", "article", "main") or token[2] or tag not in INLINE:
-            open_tags = [elements[i].tag for i in stack]
-            links, articles = open_tags.count("a"), open_tags.count("article") + open_tags.count("main")
+            open_tags[tag] += 1
     if not elements[stack[-1]].out:
-        pieces.append((unescape(html[place:]), links > 0))
+        pieces.append((unescape(html[place:]), elements[stack[-1]].links > 0))
     end_block()
-    _leave_out_beside(elements)
+    _leave_out_beside(elements, blocks)
     return elements, [b for b in blocks if not elements[b.element].out]
 
 
@@ -175,12 +207,16 @@ def main_text(html: str) -> str:
         around.append(elements[around[-1]].parent)
     whole = [i for tag in ("main", "article") for i in around if elements[i].tag == tag]
     best = whole[-1] if whole else best
+    # Without an article or main element, its parts may lie side by side under the heading's own parent.
+    title = next((i for i in full if elements[i].tag == "h1"), None)
+    if not whole and title in range(best) and elements[title].parent in around:
+        best = around[max(around.index(elements[title].parent) - 1, 0)]
     kept = {best}
     for i in full:
         near = elements[i]
         if near.parent == elements[best].parent and near.parent >= 0 and i != best:
             alike = worth(near) >= least
-            reads = near.tag == "p" and near.link_density() < 0.25 and near.chars > 80
+            reads = near.link_density() < 0.25 and (not whole or near.tag == "p" and near.chars > 80)
             if alike or reads or near.tag == "h1":
                 kept.add(i)
     inside = [False] * len(elements)
