@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -9,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -19,6 +21,20 @@ from fleetflow.llm.piece_cache import PieceCache
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 256
 WORDS_AT_ONCE = 2000
+CACHED_PARTS = 200_000
+
+
+def _plain_pattern(settings: dict) -> regex.Pattern | None:
+    """What cuts a lower-cased ASCII word into the parts that are merged, if these tokenizer settings say so by one pattern."""
+    normalizer, cutter = settings.get("normalizer") or {}, settings.get("pre_tokenizer") or {}
+    lowers = {"type": "Lowercase"} in normalizer.get("normalizers", [])
+    known = {"NFC", "Replace", "Lowercase"} >= {n["type"] for n in normalizer.get("normalizers", [])}
+    steps = cutter.get("pretokenizers", [])
+    if not (lowers and known and [s["type"] for s in steps] == ["Split", "ByteLevel"]):
+        return None
+    split, by_bytes = steps
+    keeps_found = split["behavior"] == "Removed" and split["invert"] and not by_bytes["add_prefix_space"] and not by_bytes["use_regex"]
+    return regex.compile(split["pattern"]["Regex"]) if keeps_found and "Regex" in split["pattern"] else None
 
 
 @lru_cache(maxsize=2)
@@ -28,20 +44,35 @@ def _word_cache(tokenizer_json: str) -> PieceCache:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    encode = lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
     border = encode("\0")
+    pattern, model = _plain_pattern(json.loads(tokenizer_json)), tokenizer.model
 
-    def encode_words(words: list[bytes]) -> list[list[int]]:
-        """Ids of each word; many words are encoded as one text, with a zero character between them."""
+    @lru_cache(maxsize=CACHED_PARTS)
+    def merge(part: str) -> list[int]:
+        return [token.id for token in model.tokenize(part)]
+
+    def encode_texts(words: list[str]) -> list[list[int]]:
+        """Many words are encoded as one text, with a zero character between them."""
         found: list[list[int]] = []
         for start in range(0, len(words), WORDS_AT_ONCE):
-            part = [w.decode() for w in words[start : start + WORDS_AT_ONCE]]
+            part = words[start : start + WORDS_AT_ONCE]
             ids = encode(" \0 ".join(part))
             cuts = [-1, *np.flatnonzero(np.array(ids) == border[0]).tolist(), len(ids)]
             whole = len(border) == 1 and len(cuts) == len(part) + 1  # no word holds a zero itself
             found += [ids[a + 1 : b] for a, b in zip(cuts, cuts[1:])] if whole else map(encode, part)
         return found
 
+    def encode_words(words: list[bytes]) -> list[list[int]]:
+        """Ids of each word; words of printable ASCII go straight to the merges, whose parts many words share."""
+        texts = [w.decode() for w in words]
+        plain = [pattern is not None and t.isascii() and t.isprintable() for t in texts]
+        others = iter(encode_texts([t for t, is_plain in zip(texts, plain) if not is_plain]))
+        return [
+            [i for part in pattern.findall(text.lower()) for i in merge(part)] if is_plain else next(others)
+            for text, is_plain in zip(texts, plain)
+        ]
+
     return PieceCache(encode_words)
 
 

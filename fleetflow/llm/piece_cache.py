@@ -3,12 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
 CACHED_PIECES = 1_000_000
 
 
+class _Numbers(dict):
+    """Numbers pieces in the order in which they are first asked for; ``new`` lists those since it was last emptied."""
+
+    def __init__(self) -> None:
+        self.new: list[bytes] = []
+
+    def __missing__(self, piece: bytes) -> int:
+        number = self[piece] = len(self)
+        self.new.append(piece)
+        return number
+
+
+def _with_room(array: np.ndarray, used: int, more: int) -> np.ndarray:
+    """The array, or a larger copy of its used part, with place for ``more`` values."""
+    if used + more <= len(array):
+        return array
+    return np.concatenate([array[:used], np.empty(used + 2 * more, array.dtype)])
+
+
 class PieceCache:
     """Ids of the pieces seen so far, as one flat array; it starts anew when it is full."""
 
@@ -17,29 +37,26 @@ class PieceCache:
         self.clear()
 
     def clear(self) -> None:
-        self.places: dict[bytes, int] = {}
+        self.places = _Numbers()
         self.flat, self.used = np.empty(1 << 16, np.uint32), 0
-        self.first = np.zeros(CACHED_PIECES + 1, np.int64)
+        self.first = np.zeros(1 << 16, np.int64)  # where each piece's ids begin, and the last ones' end
 
     def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces in a row, and how many each piece has."""
-        places = list(map(self.places.get, pieces))
-        new = list(dict.fromkeys(p for p, at in zip(pieces, places) if at is None)) if None in places else []
-        if len(self.places) + len(new) > CACHED_PIECES:
+        if len(self.places) > CACHED_PIECES or self.places.new:  # full, or an earlier call was stopped half-way
             self.clear()
-            new = list(dict.fromkeys(pieces))
-            self.first = np.zeros(max(CACHED_PIECES, len(new)) + 1, np.int64)
-        found: list[int] = []
-        for piece, ids in zip(new, self.encode_new(new)):
-            found += ids
-            self.first[len(self.places) + 1] = self.used + len(found)
-            self.places[piece] = len(self.places)
-        if self.used + len(found) > len(self.flat):
-            self.flat = np.concatenate([self.flat[: self.used], np.empty(self.used + 2 * len(found), np.uint32)])
-        self.flat[self.used : self.used + len(found)] = found
-        self.used += len(found)
-
-        at = np.array(list(map(self.places.__getitem__, pieces)) if new else places, np.int64)
+        known = len(self.places)
+        at = np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))
+        if self.places.new:
+            found = self.encode_new(self.places.new)
+            ends = self.used + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            self.first = _with_room(self.first, known + 1, len(found))
+            self.first[known + 1 : known + 1 + len(found)] = ends
+            self.flat = _with_room(self.flat, self.used, int(ends[-1]) - self.used)
+            self.flat[self.used : ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, int(ends[-1]) - self.used)
+            self.used = int(ends[-1])
+            self.places.new = []
+
         counts = self.first[at + 1] - self.first[at]
         ends = np.cumsum(counts)
         shift = np.repeat(self.first[at] - (ends - counts), counts)
