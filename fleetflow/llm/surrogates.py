@@ -84,26 +84,22 @@ def _surrogate(kind: Column, identity: Column, attempt: Column, secret_key: str)
     at = lambda i: F.get(numbers, i % 64)
     plain = lambda value, until: F.array_join(F.transform(
         _characters(value), lambda c, i: F.when(i >= until, c).otherwise(_respell(c, at(i)))), "")
-    # Each word of a name is respelled by itself, so a surname stays the same with and without a given name.
-    woman = identity.rlike(WOMEN)
-    names = F.split(F.regexp_replace(identity, TITLE, ""), " ")
-    longer = F.floor(attempt / 4).cast("int")  # short names soon run out
-
-    def name(word: Column, place: Column) -> Column:
-        spelled = _bytes_of(F.lit(secret_key), F.lit("name"), attempt.cast("string"), word)
-        given = (F.size(names) > 1) & (place == 0)
-        last = F.char_length(word) - 1
-        letters = F.transform(_characters(word), lambda c, i: F.when(
-            given & (i == last), _given_ending(c, woman)).otherwise(_respell(c, F.get(spelled, i % 64))))
-        return F.concat(F.array_join(letters, ""), F.array_join(F.transform(F.slice(spelled, 40, longer), lambda n: _pick("aeiou", n)), ""))
-
-    person = F.concat(F.regexp_extract(identity, TITLE, 0), F.array_join(F.transform(names, name), " "))
+    # Short values of a kind soon run out, so later attempts are longer, without end.
+    longer = F.slice(F.concat(numbers, numbers), 40, F.floor(attempt / 4).cast("int"))
+    vowels, digits = (F.array_join(F.transform(longer, lambda n: _pick(of, n)), "") for of in ("aeiou", "123456789"))
+
+    last = F.char_length(identity) - 1
+    given = F.array_join(F.transform(_characters(identity), lambda c, i: F.when(
+        i == last, _given_ending(c, kind == "woman")).otherwise(_respell(c, at(i)))), "")
     address = F.array_join(F.transform(F.slice(numbers, 1, 4), lambda n: (n % 254 + 1).cast("string")), ".")
     secret = F.substring(F.concat(*[F.sha2(F.concat_ws("\x1f", F.lit(secret_key), F.lit(str(i)), attempt.cast("string"), identity), 256) for i in range(2)]), F.lit(1), F.char_length(identity))
     ending = F.char_length(F.substring_index(identity, ".", -1))
     return (
-        F.when(kind == "person", person).when(kind == "address", address).when(kind == "secret", secret)
-        .when(kind == "email", plain(identity, F.char_length(identity) - ending)).otherwise(plain(identity, F.lit(1 << 20)))
+        F.when(kind.isin("woman", "man"), F.concat(F.left(given, last), vowels, F.right(given, F.lit(1))))
+        .when(kind == "surname", F.concat(plain(identity, F.lit(1 << 20)), vowels))
+        .when(kind == "address", address).when(kind == "secret", secret)
+        .when(kind == "email", F.concat(vowels, plain(identity, F.char_length(identity) - ending)))
+        .otherwise(F.concat(digits, plain(identity, F.lit(1 << 20))))
     )
 
 
@@ -120,16 +116,40 @@ def _in_format(kind: Column, value: Column, surrogate: Column) -> Column:
     characters = _characters(value)
     after = lambda i: F.char_length(F.regexp_replace(F.substring(value, i + 2, F.char_length(value)), r"[^\p{L}\p{N}]", ""))
     own = lambda i: F.substring(surrogate, F.char_length(surrogate) - after(i), F.lit(1))
+    slots = F.char_length(F.regexp_replace(value, r"[^\p{L}\p{N}]", ""))
+    surplus = F.left(surrogate, F.greatest(F.char_length(surrogate) - slots, F.lit(0)))
     spread = F.array_join(F.transform(characters, lambda c, i: F.when(
         ~c.rlike(r"[\p{L}\p{N}]") | (after(i) >= F.char_length(surrogate)), c).otherwise(own(i))), "")
     cased = F.array_join(F.transform(characters, lambda c, i: F.when(
         c != F.lower(c), F.upper(F.substring(surrogate, i + 1, F.lit(1)))).otherwise(F.substring(surrogate, i + 1, F.lit(1)))), "")
-    return F.when(kind.isin("phone", "card", "number", "account"), spread).when(kind == "email", cased).otherwise(surrogate)
+    rest = F.substring(surrogate, F.size(characters) + 1, F.char_length(surrogate))
+    return (
+        F.when(kind.isin("phone", "card", "number", "account"), F.concat(surplus, spread))
+        .when(kind == "email", F.concat(cased, rest)).otherwise(surrogate)
+    )
+
+
+def name_words(values: DataFrame) -> DataFrame:
+    """The words of titled names: ``name``, ``place``, ``identity`` (the word) and ``kind`` (woman or man for given names, surname)."""
+    people = values.where("kind = 'person'").select(F.col("identity").alias("name")).distinct()
+    words = people.withColumn("words", F.split(F.regexp_replace("name", TITLE, ""), " "))
+    given = F.when(F.col("name").rlike(WOMEN), "woman").otherwise("man")
+    kind = F.when((F.size("words") > 1) & (F.col("place") == 0), given).otherwise("surname")
+    return words.select("name", "words", F.posexplode("words").alias("place", "identity")).withColumn("kind", kind).drop("words")
+
+
+def _full_names(words: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Surrogates of titled names from those of their words."""
+    placed = words.join(chosen, ["kind", "identity"]).groupBy("name").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("parts"))
+    spelled = F.array_join(F.col("parts.surrogate"), " ")
+    return placed.select(F.lit("person").alias("kind"), F.col("name").alias("identity"), F.concat(F.regexp_extract("name", TITLE, 0), spelled).alias("surrogate"))
 
 
 def choose_surrogates(entities: DataFrame, secret_key: str) -> DataFrame:
     """(kind, identity, surrogate) for distinct identities: no two surrogates of a kind are equal, and none is a real identity."""
-    waiting = entities.withColumn("attempt", F.lit(0))
+    # Few bytes, but much to compute: a fixed number of tasks, which adaptive execution does not merge.
+    tasks = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    waiting = entities.repartition(tasks, "kind", "identity").withColumn("attempt", F.lit(0))
     done = None
     while True:
         tried = cut_lineage(waiting.withColumn("surrogate", _surrogate(F.col("kind"), F.col("identity"), F.col("attempt"), secret_key)))
@@ -163,8 +183,11 @@ def replace_personal_data(documents: DataFrame, secret_key: str, text_column: st
     found = rows.where(has_any).withColumn("_found", F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).withColumn("_key", F.xxhash64(text))
     values = found.select("_key", F.explode(F.array_distinct("_found")).alias("value")).distinct()
     values = cut_lineage(values.withColumn("kind", _kind(F.col("value"))).withColumn("identity", _identity(F.col("kind"), F.col("value"))))
-    chosen = choose_surrogates(values.select("kind", "identity").distinct(), secret_key)
-    pairs = values.join(chosen, ["kind", "identity"]).select("_key", "value", _in_format(F.col("kind"), F.col("value"), F.col("surrogate")).alias("new"))
+    # Each word of a name is settled by itself, so a surname stays the same with and without a given name.
+    words = name_words(values)
+    others = values.where("kind <> 'person'").select("kind", "identity")
+    chosen = choose_surrogates(others.unionByName(words.select("kind", "identity")).distinct(), secret_key)
+    pairs = values.join(chosen.unionByName(_full_names(words, chosen)), ["kind", "identity"]).select("_key", "value", _in_format(F.col("kind"), F.col("value"), F.col("surrogate")).alias("new"))
     maps = pairs.groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias("_new"))
     between = F.split(text, ANY, -1)
     replaced = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.col("_new")[F.get("_found", i)], F.lit("")))), "")
