@@ -257,3 +257,57 @@ def active_taxis_daily(trips: DataFrame, rsd: float = settings.APPROX_DISTINCT_R
             F.count(F.lit(1)).cast("bigint").alias("trips"),
         )
     )
+
+
+def _seconds_of_day(c: Column) -> Column:
+    return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
+def _hours_between(start: Column, end: Column) -> Column:
+    """Hours from one naive time to another, to the microsecond and in no time zone."""
+    fraction = lambda c: F.extract(F.lit("SECOND"), c) - F.second(c)
+    seconds = F.datediff(end, start) * 86400 + _seconds_of_day(end) - _seconds_of_day(start) + fraction(end) - fraction(start)
+    return seconds.cast("double") / 3600
+
+
+def taxi_shifts(trips: DataFrame, idle_hours: int = settings.SHIFT_IDLE_HOURS) -> DataFrame:
+    """Each taxi's trips joined into shifts, with idle time and revenue per hour on shift.
+
+    Two trips are linked when neither starts more than ``idle_hours`` (whole hours) after the
+    other ended; a shift is all trips linked directly or through others.  A trip
+    without an end, or with one before its start, ends at its start.  Trips without a
+    start or a taxi are left out; taxis compare as exact text.
+
+    Trips of a taxi that start in the same ``idle_hours`` of the calendar are always linked, so
+    they are summed first, on every partition before the shuffle.  What is then sorted
+    per taxi grows with the calendar, not with the taxi's trips.
+    """
+    start, end = F.col("trip_start_timestamp"), F.col("trip_end_timestamp")
+    hour = F.datediff(start, F.lit("1970-01-01").cast("date")) * 24 + F.hour(start)
+    spans = (
+        trips.where(start.isNotNull() & (F.col("taxi_id") != ""))
+        .groupBy("taxi_id", F.floor(hour / idle_hours).alias("_span"))
+        .agg(
+            F.min(start).alias("_first"),
+            F.max(F.greatest(start, end)).alias("_last"),
+            F.count(F.lit(1)).alias("_trips"),
+            _total("fare", "tips").alias("_revenue"),
+            _total("trip_seconds").alias("_seconds"),
+        )
+    )
+    by_time = Window.partitionBy("taxi_id").orderBy("_span")
+    ended = F.max("_last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens = ended.isNull() | (F.col("_first") > ended + F.make_dt_interval(hours=F.lit(idle_hours)))
+    numbered = spans.withColumn("_opens", opens.cast("int")).withColumn("_shift", F.sum("_opens").over(by_time))
+    shifts = numbered.groupBy("taxi_id", "_shift").agg(
+        F.min("_first").alias("shift_start"),
+        F.max("_last").alias("shift_end"),
+        F.sum("_trips").alias("trips"),
+        _total("_revenue").alias("total_revenue"),
+        (_total("_seconds") / 3600).alias("driving_hours"),
+    )
+    hours = _hours_between(F.col("shift_start"), F.col("shift_end"))
+    return shifts.withColumn("shift_hours", hours).select(
+        "taxi_id", "shift_start", "shift_end", "trips", "total_revenue", "shift_hours", "driving_hours",
+        F.when(F.col("shift_hours") != 0, F.col("total_revenue") / F.col("shift_hours")).alias("revenue_per_shift_hour"),
+    )

@@ -152,6 +152,12 @@ def top_taxis_daily(spark: SparkSession, folder: str) -> DataFrame:
     return marts.top_taxis_daily(marts.taxi_daily_kpis(_trips(spark, folder)))
 
 
+def taxi_shifts(spark: SparkSession, folder: str, idle_hours: int = settings.SHIFT_IDLE_HOURS) -> DataFrame:
+    """Each taxi's trips joined into work shifts, with revenue per hour on shift."""
+    prepare(spark)
+    return _publish_mart(spark, marts.taxi_shifts(_trips(spark, folder), idle_hours), "taxi_shifts")
+
+
 def payment_mix_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment type's share of the day's trips and revenue."""
     prepare(spark)
@@ -254,7 +260,7 @@ def load_gap_report(spark: SparkSession, folder: str) -> DataFrame:
 # --- load ---------------------------------------------------------------------
 
 
-def _load_recent(spark: SparkSession, folder: str, clock: _dt.datetime | None = None):
+def _load_recent(spark: SparkSession, folder: str, clock: _dt.datetime | None = None, change_log: str | None = None):
     base = run_dir(spark, "load")
     stage = run_stage(_raw(spark, folder), base + "/staging", settings.DAYS_TO_STAGE)
     return run_load(
@@ -263,6 +269,7 @@ def _load_recent(spark: SparkSession, folder: str, clock: _dt.datetime | None =
         clock_or_default(clock),
         base + "/work",
         initial=_trips(spark, folder),
+        change_log=change_log,
     )
 
 
@@ -278,6 +285,16 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return _load_recent(spark, folder).audit
 
 
+def load_change_log(spark: SparkSession, folder: str, clock: _dt.datetime | None = None) -> DataFrame:
+    """For every trip that a load wrote, which columns changed and which lost their value."""
+    prepare(spark)
+    log = run_dir(spark, "changes") + "/log"
+    _load_recent(spark, folder, clock, log)
+    run = F.lit(clock_or_default(clock)).cast("timestamp")
+    logged = "business_key string, change string, changed_columns string, lost_columns string, loaded_at timestamp"
+    return spark.read.schema(logged).parquet(log).where(F.col("loaded_at") == run).drop("loaded_at")
+
+
 def load_latest_versions(spark: SparkSession, folder: str, clock: _dt.datetime | None = None) -> DataFrame:
     """Replace trips by their last delivered version, matched by the source's trip id."""
     prepare(spark)

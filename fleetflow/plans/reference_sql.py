@@ -243,6 +243,25 @@ SELECT d.trip_date, d.total_revenue, d.total_trip_hours,
 FROM daily d LEFT JOIN top_taxi t ON d.trip_date = t.trip_date LEFT JOIN top_zone z ON d.trip_date = z.trip_date
 """
 
+# Trips of one taxi joined into shifts wherever at most four hours lie between them.
+TAXI_SHIFTS = f"""
+WITH t AS (
+  SELECT taxi_id, trip_start_timestamp AS began, fare, tips, trip_seconds,
+         greatest(trip_start_timestamp, coalesce(trip_end_timestamp, trip_start_timestamp)) AS ended
+  FROM loaded_trips WHERE trip_start_timestamp IS NOT NULL AND taxi_id <> ''
+), o AS (
+  SELECT *, coalesce(began > max(ended) OVER (PARTITION BY taxi_id ORDER BY began, ended ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                     + INTERVAL 4 HOUR, true) AS opens FROM t
+), n AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY taxi_id ORDER BY began, ended ROWS UNBOUNDED PRECEDING) AS shift FROM o
+), s AS (
+  SELECT taxi_id, min(began) AS shift_start, max(ended) AS shift_end, count(*) AS trips, CAST({_R} AS DOUBLE) AS total_revenue,
+         (epoch_us(max(ended)) - epoch_us(min(began))) / 3.6e9 AS shift_hours, CAST({_S} AS DOUBLE) / 3600.0 AS driving_hours
+  FROM n GROUP BY taxi_id, shift
+)
+SELECT *, CASE WHEN shift_hours <> 0 THEN total_revenue / shift_hours END AS revenue_per_shift_hour FROM s
+"""
+
 # Payment types' shares of their day's trips and revenue.
 PAYMENT_MIX_SHARE = f"""
 WITH p AS ({PAYMENT_MIX_DAILY})
@@ -441,6 +460,27 @@ SELECT count(DISTINCT b.dt) AS partitions, count(*) AS attempted,
 FROM b, n
 """
 
+_COMPARED = [c.strip() for c in _TRIP_COLUMNS.split(",") if c.strip() != "business_key"]
+
+
+def _named(condition: str) -> str:
+    return "concat_ws(',', " + ", ".join(f"CASE WHEN {condition.format(c=c)} THEN '{c}' END" for c in _COMPARED) + ")"
+
+
+# Every trip that the load wrote: whether it is new, which columns differ from before and which lost their value.
+LOAD_CHANGE_LOG = f"""
+WITH pairs AS (
+  SELECT n.business_key, o.business_key IS NOT NULL AS held,
+         {_named("o.business_key IS NOT NULL AND n.{c} IS DISTINCT FROM o.{c}")} AS changed_columns,
+         {_named("n.{c} IS NULL AND o.{c} IS NOT NULL")} AS lost_columns
+  FROM ({LOAD_UPSERT_TRIPS}) n LEFT JOIN loaded_trips o ON n.business_key = o.business_key
+  WHERE n.business_key IN (SELECT business_key FROM ({_CONFORMED_RECENT}))
+)
+SELECT business_key, CASE WHEN NOT held THEN 'inserted' WHEN changed_columns <> '' THEN 'updated' ELSE 'unchanged' END AS change,
+       changed_columns, lost_columns
+FROM pairs
+"""
+
 # Approximate distinct taxis per day: the exact count it estimates, and exact trips.
 EXACT_ACTIVE_TAXIS_DAILY = """
 SELECT trip_date, count(DISTINCT nullif(taxi_id, '')) AS active_taxis, count(*) AS trips
@@ -523,6 +563,7 @@ _MART_SQL = {
     "hourly_kpis": HOURLY_KPIS,
     "taxi_daily_kpis": TAXI_DAILY_KPIS,
     "zone_daily_kpis": ZONE_DAILY_KPIS,
+    "taxi_shifts": TAXI_SHIFTS,
     "payment_mix_daily": PAYMENT_MIX_DAILY,
     "executive_kpis": EXECUTIVE_KPIS,
 }
@@ -603,6 +644,7 @@ BY_JOB = {
     "late_arrivals_report": LATE_ARRIVALS_REPORT,
     "load_upsert_trips": LOAD_UPSERT_TRIPS,
     "load_audit": LOAD_AUDIT,
+    "load_change_log": LOAD_CHANGE_LOG,
     "ingest_api_pull": INGEST_API_PULL,
     "ingest_first_run": INGEST_FIRST_RUN,
     "ingest_watermark_advance": INGEST_WATERMARK_ADVANCE,

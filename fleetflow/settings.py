@@ -36,6 +36,8 @@ APPROX_DISTINCT_RSD = 0.01
 # Top-N sizes of the executive revenue-concentration shares.
 TOP_TAXIS = 10
 TOP_ZONES = 3
+# Longest idle time, in hours, between two trips of one taxi shift.
+SHIFT_IDLE_HOURS = 4
 # Label for a missing taxi, zone or payment type in the marts.
 UNKNOWN_LABEL = "unknown"
 # The run clock used when a caller does not pass one (UTC).
