@@ -62,30 +62,27 @@ class GatedModel:
 
     def log_probabilities(self, states: np.ndarray, slots: np.ndarray, grads: GatedModel | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Natural log-probability of each slot given its state; with ``grads``, also the loss's slope at the states."""
+        order = np.argsort(slots // SLOTS, kind="stable")
+        states, slots = states[order], slots[order]
         classes = slots // SLOTS
-        every = np.arange(len(slots))
-        logs = log_softmax(states @ self.class_out + self.class_bias)
-        found = logs[every, classes].copy()
-        slope = np.zeros_like(states)
-        if grads is not None:
-            error = np.exp(logs)
-            error[every, classes] -= 1
-            grads.class_out += states.T @ error
-            grads.class_bias += error.sum(axis=0)
-            slope += error @ self.class_out.T
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-        for number in np.flatnonzero(np.diff(bounds)).tolist():
-            rows = order[bounds[number] : bounds[number + 1]]
-            logs = log_softmax(states[rows] @ self.slot_out[number] + self.slot_bias[number])
-            at = np.arange(len(rows)), slots[rows] % SLOTS
-            found[rows] += logs[at]
-            if grads is not None:
-                error = np.exp(logs)
-                error[at] -= 1
-                grads.slot_out[number] += states[rows].T @ error
-                grads.slot_bias[number] += error.sum(axis=0)
-                slope[rows] += error @ self.slot_out[number].T
+        bounds = np.searchsorted(classes, np.arange(CLASSES + 1))
+        parts = [(number, slice(bounds[number], bounds[number + 1])) for number in np.flatnonzero(np.diff(bounds)).tolist()]
+        of_class = states @ self.class_out + self.class_bias
+        of_slot = np.empty((len(slots), SLOTS), np.float32)
+        for number, rows in parts:
+            np.add(states[rows] @ self.slot_out[number], self.slot_bias[number], out=of_slot[rows])
+        found, slope = np.empty(len(slots), np.float32), np.zeros_like(states)
+        learn = grads is not None
+        found[order] = choose(of_class, classes, learn) + choose(of_slot, slots % SLOTS, learn)
+        if learn:
+            grads.class_out += states.T @ of_class
+            grads.class_bias += of_class.sum(axis=0)
+            back = of_class @ self.class_out.T
+            for number, rows in parts:
+                grads.slot_out[number] += states[rows].T @ of_slot[rows]
+                grads.slot_bias[number] += of_slot[rows].sum(axis=0)
+                back[rows] += of_slot[rows] @ self.slot_out[number].T
+            slope[order] = back
         return found, slope
 
     def score(self, slots: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -108,7 +105,7 @@ class GatedModel:
             before = slots[starts[:active] + step]
             held.append((state, before, active))
             waiting += active
-            if waiting > 50_000 or step + 1 == lengths[0]:
+            if waiting > 8_000 or step + 1 == lengths[0]:
                 found, _ = self.log_probabilities(np.concatenate([s for s, _, _ in held]), np.concatenate([b for _, b, _ in held]))
                 totals += np.bincount(np.concatenate([np.arange(n) for _, _, n in held]), found, minlength=len(totals))
                 held, waiting = [], 0
@@ -122,9 +119,10 @@ class GatedModel:
         first[np.concatenate([[0], ends[:-1]])] = True
         before = np.where(first, START, np.roll(slots, 1))
         lanes = max(1, min(max(LANES, len(slots) // (WINDOW * WINDOWS)), MOST_LANES, len(slots) // WINDOW))
-        steps = len(slots) // lanes
-        cut = lambda values: values[: lanes * steps].reshape(lanes, steps).T
-        slots, before, first = cut(slots), cut(before), cut(first)
+        steps = -(-len(slots) // lanes)
+        cut = lambda values, rest: np.concatenate([values, np.full(lanes * steps - len(values), rest, values.dtype)]).reshape(lanes, steps).T
+        live = cut(np.ones(len(slots), bool), False)  # the last lanes may end early
+        slots, before, first = cut(slots, 0), cut(before, START), cut(first, True)
         names = list(self.__dataclass_fields__)
         mean = {n: np.zeros_like(getattr(self, n)) for n in names}
         square = {n: np.zeros_like(getattr(self, n)) for n in names}
@@ -137,7 +135,9 @@ class GatedModel:
                 old = state * ~first[step][:, None]
                 state, gate, candidate = self.step(old, before[step])
                 memory.append((old, gate, candidate, state))
-            _, slopes = self.log_probabilities(np.concatenate([m[3] for m in memory]), slots[window.start : window.stop].ravel(), grads)
+            known = live[window.start : window.stop].ravel()
+            slopes = np.zeros((len(known), HIDDEN), np.float32)
+            slopes[known] = self.log_probabilities(np.concatenate([m[3] for m in memory])[known], slots[window.start : window.stop].ravel()[known], grads)[1]
             back = np.zeros_like(state)
             read = []
             for step, (old, gate, candidate, _), slope in reversed(list(zip(window, memory, slopes.reshape(len(memory), lanes, HIDDEN)))):
@@ -151,14 +151,35 @@ class GatedModel:
             used, starts = np.unique(rows[order], return_index=True)
             grads.inputs[used] = np.add.reduceat(np.concatenate(read)[order], starts)
             rate = RATE * (1 - 0.9 * at / steps)
+            scale = float(np.sqrt(1 - 0.99**number))
             for name in names:
-                slope = getattr(grads, name) / (lanes * len(memory))
-                mean[name] += 0.1 * (slope - mean[name])
-                square[name] += 0.01 * (slope**2 - square[name])
-                step_size = mean[name] / (1 - 0.9**number) / (np.sqrt(square[name] / (1 - 0.99**number)) + 1e-6)
-                getattr(self, name)[...] -= (rate * step_size).astype(np.float32)
-
-
-def log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+                slope = getattr(grads, name)
+                slope /= max(1, np.count_nonzero(known))
+                mean[name] *= 0.9
+                mean[name] += 0.1 * slope
+                np.square(slope, out=slope)
+                slope *= 0.01
+                square[name] *= 0.99
+                square[name] += slope
+                np.sqrt(square[name], out=slope)
+                slope += 1e-6 * scale
+                np.divide(mean[name], slope, out=slope)
+                slope *= float(rate * scale / (1 - 0.9**number))
+                getattr(self, name)[...] -= slope
+
+
+def choose(logits: np.ndarray, chosen: np.ndarray, learn: bool) -> np.ndarray:
+    """Log-probability of each row's chosen column.
+
+    ``logits`` are overwritten; to ``learn`` from them, by the loss's slopes:
+    probabilities, less 1 in the chosen column.
+    """
+    at = np.arange(len(logits)), chosen
+    np.clip(logits, -80, 80, out=logits)  # no overflow, and still probabilities that sum to 1
+    found = logits[at]
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], np.float32)
+    if learn:
+        logits *= (1 / total)[:, None]
+        logits[at] -= 1
+    return found - np.log(total)
