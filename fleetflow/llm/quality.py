@@ -6,14 +6,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from fleetflow.llm.batches import arrow_type, text_chunks
-from fleetflow.llm.sampling import bounded_sample
+from fleetflow.llm.shared_folder import write_and_read
 from fleetflow.llm.words import IS_SPACE, STEP, Words, hash_spans, mix, shingles, words_of
 
 BUCKETS = 1 << 16
-LABELLED_ROWS = 20_000
 WINDOW = 8
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 # Kinds of bytes whose runs make the pieces of n-grams; all bytes of non-ASCII characters count as small letters.
@@ -86,24 +85,34 @@ def ratio_weights(everywhere: np.ndarray, trusted: np.ndarray) -> np.ndarray:
     return np.log((trusted + 1) / (trusted.sum() + BUCKETS)) - np.log((everywhere + 1) / (everywhere.sum() + BUCKETS))
 
 
-def best_threshold(scores: np.ndarray, good: np.ndarray) -> float:
-    """The cut with the fewest labelled texts on the wrong side, in shares of each label; the middle of its gap."""
-    if not len(scores) or good.all() or not good.any():
+def best_threshold(rated: DataFrame) -> float:
+    """The cut with the fewest labelled texts on the wrong side, in shares of each label; the middle of its gap.
+
+    ``rated`` has ``score`` and ``quality`` of any number of texts.  Equal scores are counted together and
+    dealt to tasks in ranges; a task counts on from the sums of the ranges before its own.
+    """
+    good, bad = F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)
+    counts = rated.groupBy("score").agg(good.alias("good"), bad.alias("bad"))
+    counts = write_and_read(counts.repartitionByRange("score").withColumn("range", F.spark_partition_id()))
+    all_good, all_bad = counts.agg(F.sum("good"), F.sum("bad")).first()
+    if not all_good or not all_bad:
         return -np.inf
-    order = np.argsort(scores, kind="stable")
-    scores, good = scores[order], good[order]
-    lost = np.concatenate([[0], np.cumsum(good) / good.sum()])
-    let_in = np.concatenate([[0], np.cumsum(~good) / (~good).sum()])
-    cuts = np.flatnonzero(np.concatenate([[True], scores[1:] > scores[:-1], [True]]))
-    best = cuts[np.argmin((lost + 1 - let_in)[cuts])]
-    if best in (0, len(scores)):
-        return float(scores[0]) if best == 0 else np.inf
-    return float(scores[best - 1] + scores[best]) / 2
+    ranges = counts.groupBy("range").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"), F.max("score").alias("last"))
+    order, inside = Window.orderBy("range"), Window.partitionBy("range").orderBy("score")  # one row per range; its scores
+    below = lambda name, window: F.sum(name).over(window) - F.col(name)
+    starts = ranges.select(
+        "range", below("good", order).alias("good_before"), below("bad", order).alias("bad_before"), F.lag("last").over(order).alias("last_before"))
+    lost = F.col("good_before") + below("good", inside)
+    kept_out = F.col("bad_before") + below("bad", inside)
+    cuts = counts.join(F.broadcast(starts), "range").select(
+        (lost.cast("double") / all_good - kept_out.cast("double") / all_bad).alias("cost"), "score",
+        F.coalesce(F.lag("score").over(inside), "last_before").alias("previous"))
+    best = cuts.agg(F.min(F.struct("cost", "score", "previous")).alias("cut")).first().cut
+    return best.score if best.previous is None else (best.previous + best.score) / 2
 
 
 def rate_documents(
     documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-    labelled_rows: int = LABELLED_ROWS,
 ) -> DataFrame:
     """Measures, score and verdict for every whole text.
 
@@ -111,17 +120,15 @@ def rate_documents(
     their probability in trusted text and in the whole corpus; ``kept`` is false
     below a threshold set on labelled texts, for texts under 20 words, and where
     over 30 % of the words lie in repeated windows of eight words
-    (``base_failed``).  ``labels`` has ``id_column`` and ``quality`` (1: trusted, 0: not); of its
-    rows at most ``labelled_rows`` are used, chosen by hashed id, while
-    corpus counts cover all documents.  Without both labels, only the plain rules
+    (``base_failed``).  ``labels`` has ``id_column`` and ``quality`` (1: trusted, 0: not); every
+    labelled text counts.  Without both labels, only the plain rules
     decide.  A null text counts as empty; rows with a null or repeated id are
     rated each; other columns are left out.
     """
     rows = documents.select(F.col(id_column).alias("key"), F.col(text_column).cast("string").alias("text"))
     labelled = labels.where(F.col("quality").isin(0, 1) & F.col(id_column).isNotNull())
     labelled = labelled.groupBy(F.col(id_column).alias("key")).agg(F.min("quality").alias("quality"))
-    sample = bounded_sample(labelled, labelled_rows, ["key"])
-    marked = rows.join(F.broadcast(sample), "key", "left")  # bounded by labelled_rows
+    marked = rows.join(labelled.hint("shuffle_hash"), "key", "left")  # labels may grow with the corpus: none are broadcast
     everywhere, trusted = _count_ngrams(marked.select(F.coalesce(F.col("quality") == 1, F.lit(False)), "text"))
     weights = ratio_weights(everywhere, trusted)
 
@@ -137,11 +144,11 @@ def rate_documents(
     names = ["key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score"]
     key_type = arrow_type(rows, "key")
     schema = f"key {rows.schema['key'].dataType.simpleString()}, " + ", ".join(f"{n} bigint" for n in names[1:-1]) + ", score double"
-    rated = rows.join(F.broadcast(sample), "key").select("key", "text").mapInArrow(rate, schema).join(sample, "key").select("score", "quality").toPandas()
-    threshold = best_threshold(rated["score"].to_numpy(), rated["quality"].to_numpy() == 1)
+    rated = write_and_read(rows.mapInArrow(rate, schema))  # numbers only: the threshold and the verdicts read them
+    threshold = best_threshold(rated.join(labelled, "key").select("score", "quality"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (
-        rows.mapInArrow(rate, schema)
+        rated
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
         .withColumnRenamed("key", id_column)

@@ -10,6 +10,7 @@ from random import Random
 from time import process_time
 from zlib import crc32
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from fleetflow.llm import fingerprints, likelihood, near_duplicates, quality
@@ -17,6 +18,7 @@ from fleetflow.llm.likelihood import score_documents
 from fleetflow.llm.main_text import extract_main_text, main_text
 from fleetflow.llm.sharding import assign_shards, lookup_table
 from fleetflow.llm.surrogates import replace_personal_data
+from fleetflow.llm.words import words_of
 from tests.llm.rows import WORDS, by_id, documents, odd_texts, prose
 
 
@@ -39,6 +41,27 @@ def test_quality_measures_equal_brute_force_and_junk_is_rejected(spark):
     assert not any(found[first + i].kept for i in range(10)) and all(found[first + i].kept for i in range(10, 20))
 
 
+def test_every_labelled_text_counts(spark):
+    texts = [f"w{i} x{i % 977} {'#' * (i % 5)}" for i in range(20_500)]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", "int(id % 3 > 0) AS quality")
+    buckets, text = quality.ngram_buckets(words_of(texts))
+    weights = quality.ratio_weights(*(np.bincount(b, minlength=quality.BUCKETS) for b in (buckets, buckets[text % 3 > 0])))
+    scores = np.bincount(text, weights[buckets]) / np.bincount(text)
+    found = by_id(quality.rate_documents(documents(spark, texts), labels))
+    assert np.allclose([found[i].score for i in range(len(texts))], scores)
+
+
+def test_threshold_has_the_fewest_texts_on_the_wrong_side(spark):
+    rated = [((i * 37 % 101) // 3 / 7, int(i * 37 % 101 + i % 40 > 60)) for i in range(400)]
+    good, bad = ([s for s, q in rated if q == k] for k in (1, 0))
+    cuts = sorted({s for s, _ in rated})
+    wrong = lambda cut: round(sum(s < cut for s in good) / len(good) + sum(s >= cut for s in bad) / len(bad), 9)
+    best = min(range(len(cuts)), key=lambda i: wrong(cuts[i]))
+    frame = lambda rows: spark.createDataFrame(rows, "score double, quality int").repartition(5)
+    assert quality.best_threshold(frame(rated)) == (cuts[best - 1] + cuts[best]) / 2
+    assert quality.best_threshold(frame([(1.0, 1), (2.0, 1)])) == -np.inf
+
+
 def test_components_equal_all_pairs(spark):
     base = [prose(i, 60).split(" ") for i in range(4)]
     texts = odd_texts() + [" ".join(w if (k * j + i) % 29 else "changed" for j, w in enumerate(words)) for i, words in enumerate(base) for k in range(12)]
