@@ -27,6 +27,8 @@ STAGED_NUMBERS = ("trip_miles", "fare", "tips", "trip_seconds")
 STAGED_TIMES = ("trip_start_timestamp", "trip_end_timestamp")
 # Copies of a trip within a day, and the order in which they arrived.
 FIRST_COPY = (("dt", "business_key"), ("part_file", "line_no"))
+# One share of a day's keys for so many tasks of a shuffle.
+TASKS_PER_SHARE = 16
 
 
 # Fields trimmed once and then parsed or canonicalised for the key.
@@ -234,9 +236,19 @@ def select_days(
     return valid.where(F.col("dt").isin(latest_day_names(raw, max_days, candidates)))
 
 
-def first_copies(lines: DataFrame) -> DataFrame:
-    """Typed lines with their key, only the first copy of each (dt, key)."""
-    return keep_first(type_trips(spread(lines)), *FIRST_COPY)
+def first_copies(lines: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Typed lines with their key, only the first copy of each (dt, key).
+
+    Besides ``extra_columns``, only what staging needs is kept.  Lines are dealt out by day and a
+    share of its keys, so each task ends with few days, which ``write_staging`` can
+    write as they lie, and rows are sorted only once.
+    """
+    typed = type_trips(spread(lines))
+    wanted = {*STAGED_COLUMNS, *FIRST_COPY[0], *FIRST_COPY[1], *extra_columns}
+    typed = typed.select(*[c for c in typed.columns if c in wanted])
+    shares = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) // TASKS_PER_SHARE)
+    dealt = typed.withColumn("_share", F.pmod(F.xxhash64("business_key"), F.lit(shares))).repartition("dt", "_share")
+    return keep_first(dealt, ["dt", "_share", "business_key"], FIRST_COPY[1]).drop("_share")
 
 
 def derive_columns(
@@ -266,7 +278,7 @@ def stage_lines(
     and the thresholds read only the three measure columns back.  Output
     columns follow ``STAGED_COLUMNS``; ``extra_columns`` of the lines come after them as received.
     """
-    kept = first_copies(lines)
+    kept = first_copies(lines, extra_columns)
     if work_dir is not None:
         kept.write.mode("overwrite").parquet(work_dir)
         kept = kept.sparkSession.read.schema(kept.schema).parquet(work_dir)

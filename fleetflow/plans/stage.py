@@ -60,7 +60,7 @@ def run_stage(
     """
     lines = staging.select_days(raw, max_days, candidate_days)
     work = run_dir(raw.sparkSession, "stage-work")
-    staged = write_staging(staging.stage_lines(lines, quantile, work_dir=work, extra_columns=extra_columns), staging_root)
+    staged = write_staging(staging.stage_lines(lines, quantile, work_dir=work, extra_columns=extra_columns), staging_root, dealt=True)
     days = lines.select("dt").distinct()
     written = staged.join(F.broadcast(days), "dt", "left_semi")
     return StageResult(staged=written, audit=stage_audit(lines, written))

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetflow.schemas import STAGED_COLUMNS, STAGED_SCHEMA
 
 
-def write_staging(staged: DataFrame, root: str, by: str = "dt") -> DataFrame:
+def write_staging(staged: DataFrame, root: str, by: str = "dt", dealt: bool = False) -> DataFrame:
     """Write staged rows as Parquet partitioned by day, replacing only those days.
 
     Adaptive execution deals each day to as many tasks as its size needs, so a
-    backfill leaves few files a day.
+    backfill leaves few files a day.  Rows that are ``dealt`` out by day already are
+    written as they lie.
     """
     (
-        staged.hint("rebalance", by)
+        (staged if dealt else staged.hint("rebalance", by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)

@@ -114,3 +114,9 @@ def test_quantiles_equal_percentile(spark, quantile):
         for m in ("trip_miles", "fare", "trip_seconds"):
             assert got[day][f"n_{m}"] == want[day][f"n_{m}"]
             assert got[day][f"t_{m}"] == pytest.approx(want[day][f"t_{m}"])
+
+
+def test_lines_are_dealt_out_before_they_are_sorted(spark):
+    plan = staging.first_copies(golden(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" in plan and "Sort [" not in plan[plan.index("Exchange hashpartitioning"):]
+    assert plan.count("Exchange hashpartitioning") == 1 and "pickup_centroid_location" not in plan[: plan.index("Exchange hashpartitioning")]
