@@ -299,9 +299,9 @@ def load_latest_versions(spark: SparkSession, folder: str, clock: _dt.datetime |
     """Replace trips by their last delivered version, matched by the source's trip id."""
     prepare(spark)
     base = run_dir(spark, "versions")
-    lines = load.latest_versions(staging.valid_days(_raw(spark, folder)))
+    lines = load.latest_versions(spread(staging.valid_days(_raw(spark, folder)).drop("pickup_centroid_location")))
     # Typed and conformed in one plan, the expressions outgrow what Spark compiles: write in between.
-    typed = write_table(staging.add_calendar(staging.type_trips(spread(lines))), f"{base}/typed")
+    typed = write_table(staging.add_calendar(staging.type_trips(lines)), f"{base}/typed")
     table = load.replace_versions(_trips(spark, folder), load.conform(typed), clock_or_default(clock))
     create_trip_table(spark, f"{base}/trips", table)
     return read_trip_table(spark, f"{base}/trips").drop(*[f"outlier_{m}" for m in settings.OUTLIER_MEASURES])

@@ -53,3 +53,8 @@ def test_key_choices_merge_and_split(spark):
     }
     keyed = staging.add_keys(golden(spark), {"business_key": KEY_FIELDS})
     assert keyed.select("business_key").distinct().count() == 4
+
+
+def test_versions_are_dealt_out_before_they_are_sorted(spark):
+    plan = load.latest_versions(golden(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" in plan and "Sort [" not in plan[plan.index("Exchange hashpartitioning"):]
