@@ -97,3 +97,30 @@ def test_kpis_tell_tiny_distances_apart_and_recover_from_a_stop(spark, tmp_root)
     daily_kpis.kpi_handler(copies, tmp_root + "/lost")(feed, 0)  # a run that stopped before it wrote these KPIs
     daily_kpis.kpi_handler(copies, kpis)(feed, 0)
     assert [r.total_trips for r in daily_kpis.read_kpis(spark, kpis).collect()] == [2]
+
+
+def test_load_writes_no_whole_batches_aside(spark, tmp_root):
+    feed = raw_rows(spark, [trip("2024-01-06", "part-00001.jsonl.gz", i, "2024-01-06T10:00:00", None, "A", "5", "6", str(i), "12", "6", "300", "Cash")
+                            for i in range(5)])
+    table = tmp_root + "/trips"
+    trip_table.create_trip_table(spark, table, None)
+    incremental_load.load_handler(tmp_root + "/seen", tmp_root + "/staging", table, tmp_root + "/work", CLOCK)(feed, 0)
+    assert trip_table.read_trip_table(spark, table).count() == 5
+    assert spark.read.option("recursiveFileLookup", True).parquet(tmp_root + "/work").count() == 0
+
+
+def test_load_settles_keys_under_several_days_and_leaves_others(spark, tmp_root):
+    same = ("2024-01-06T10:00:00", None, "A", "5", "6", "3", "12")
+    other = ("2024-01-05T10:00:00", None, "A", "5", "6", "3", "12")
+    first = raw_rows(spark, [trip("2024-01-06", "part-00002.jsonl.gz", 1, *same, "6", "300", "Cash"),
+                             trip("2024-01-08", "part-00002.jsonl.gz", 2, *other, "5", "300", "Cash")])
+    second = raw_rows(spark, [trip("2024-01-06", "part-00001.jsonl.gz", 1, *same, "7", "300", "Cash"),
+                              trip("2024-01-07", "part-00003.jsonl.gz", 1, *same, "8", "300", "Cash")])
+    table, later = tmp_root + "/trips", CLOCK + dt.timedelta(days=1)
+    trip_table.create_trip_table(spark, table, None)
+    for number, (lines, clock) in enumerate([(first, CLOCK), (second, later), (second.where("dt = '2024-01-06'"), later)]):
+        incremental_load.load_handler(tmp_root + "/seen", tmp_root + "/staging", table, tmp_root + "/work", clock)(lines, number)
+    rows = trip_table.read_trip_table(spark, table).withColumn("loaded", F.to_date("loaded_at"))
+    assert {(r.tips, r.loaded) for r in rows.collect()} == {(8.0, later.date()), (5.0, CLOCK.date())}
+    kept = incremental_load.dated_table.read(spark, tmp_root + "/seen", incremental_load.KEPT_SCHEMA)
+    assert [r.tips for r in kept.where("dt = '2024-01-06'").collect()] == [7.0]  # the copy of the earlier file
