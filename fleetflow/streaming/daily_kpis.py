@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.operators import marts
+from fleetflow.operators.partitioning import spread
 from fleetflow.operators.staging import add_calendar, type_trips, valid_days
 from fleetflow.sources.dated_table import path_exists
-from fleetflow.streaming.stage_dedupe import new_first_copies
+from fleetflow.streaming.stage_dedupe import batch_days, new_first_copies
 
 KPI_INPUT_COLUMNS = ("dt", "business_key", "part_file", "line_no", "trip_date", "fare", "tips", "trip_seconds")
 
@@ -26,15 +27,19 @@ def kpi_handler(copies_root: str, kpi_root: str) -> Callable[[DataFrame, int], N
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        typed = add_calendar(type_trips(batch))
-        new = new_first_copies(spark, typed, copies_root, KPI_INPUT_COLUMNS)
+        lines = valid_days(batch)
+        days = batch_days(lines)
+        new = new_first_copies(add_calendar(type_trips(spread(lines))), copies_root, days, KPI_INPUT_COLUMNS)
         new.write.mode("append").partitionBy("dt").parquet(copies_root)
         if not path_exists(spark, copies_root):
             return
-        dates = [r["trip_date"] for r in valid_days(typed).select("trip_date").where("trip_date IS NOT NULL").distinct().collect()]
+        # Each line has a first copy in the table by now, with the same start, so the lines are not parsed again.
+        copies = spark.read.parquet(copies_root)
+        dated = copies.where(F.col("dt").isin(days) & F.col("trip_date").isNotNull())
+        dates = [r["trip_date"] for r in dated.select("trip_date").distinct().collect()]
         if not dates:
             return
-        copies = spark.read.parquet(copies_root).where(F.col("trip_date").isin(dates))
+        copies = copies.where(F.col("trip_date").isin(dates))
         (
             marts.daily_kpis(copies)
             .write.mode("overwrite")

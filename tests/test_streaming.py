@@ -124,3 +124,25 @@ def test_load_settles_keys_under_several_days_and_leaves_others(spark, tmp_root)
     assert {(r.tips, r.loaded) for r in rows.collect()} == {(8.0, later.date()), (5.0, CLOCK.date())}
     kept = incremental_load.dated_table.read(spark, tmp_root + "/seen", incremental_load.KEPT_SCHEMA)
     assert [r.tips for r in kept.where("dt = '2024-01-06'").collect()] == [7.0]  # the copy of the earlier file
+
+
+def test_kpis_read_a_batch_twice_at_most(spark, tmp_root):
+    rows = raw_rows(spark, [trip("2024-01-06", "part-00001.jsonl.gz", i, "2024-01-06T10:00:00", None, "A", "5", "6", str(i), "12", "1", "300", "Cash")
+                            for i in range(5)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    handle = daily_kpis.kpi_handler(tmp_root + "/firsts", tmp_root + "/kpis")
+    handle(rows, 0)
+    handle(spark.createDataFrame(rows.rdd.map(counted), rows.schema), 1)
+    assert read.value <= 2 * 5  # once for its days, once for its trips
+    assert [r.total_trips for r in daily_kpis.read_kpis(spark, tmp_root + "/kpis").collect()] == [5]
+
+
+def test_new_copies_are_sorted_once(spark, tmp_root):
+    keyed = staging.add_business_key(golden(spark))
+    plan = stage_dedupe.new_first_copies(keyed, tmp_root + "/none", [])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
