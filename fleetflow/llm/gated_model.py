@@ -21,14 +21,12 @@ RATE = 0.004
 
 @dataclass
 class GatedModel:
-    """Parameters: input rows, recurrent weights, class output and slot outputs, each output with a bias."""
+    """Parameters: input rows, recurrent weights, class output and slot outputs, whose last rows are biases."""
 
     inputs: np.ndarray
     recurrent: np.ndarray
     class_out: np.ndarray
-    class_bias: np.ndarray
     slot_out: np.ndarray
-    slot_bias: np.ndarray
 
     @classmethod
     def new(cls, slot_counts: np.ndarray, seed: int = 7) -> GatedModel:
@@ -37,11 +35,10 @@ class GatedModel:
         normal = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
         counts = slot_counts.reshape(CLASSES, SLOTS) + 0.1
         of_class = counts.sum(axis=1)
-        return cls(
-            normal(START + 1, 2 * HIDDEN), normal(HIDDEN, 2 * HIDDEN),
-            normal(HIDDEN, CLASSES) * 0, np.log(of_class / of_class.sum()).astype(np.float32),
-            normal(CLASSES, HIDDEN, SLOTS) * 0, np.log(counts / of_class[:, None]).astype(np.float32),
-        )
+        class_out, slot_out = np.zeros((HIDDEN + 1, CLASSES), np.float32), np.zeros((CLASSES, HIDDEN + 1, SLOTS), np.float32)
+        class_out[-1] = np.log(of_class / of_class.sum())
+        slot_out[:, -1] = np.log(counts / of_class[:, None])
+        return cls(normal(START + 1, 2 * HIDDEN), normal(HIDDEN, 2 * HIDDEN), class_out, slot_out)
 
     def flat(self) -> np.ndarray:
         """All parameters in one row."""
@@ -53,35 +50,50 @@ class GatedModel:
         parts = np.split(values, np.cumsum([p.size for p in own])[:-1])
         return GatedModel(*[part.reshape(p.shape).astype(np.float32) for part, p in zip(parts, own)])
 
-    def step(self, state: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Next state after reading slots ``before``, with the gate and the candidate."""
-        sums = self.inputs[before] + state @ self.recurrent
-        gate = 1 / (1 + np.exp(-sums[:, :HIDDEN]))
-        candidate = np.tanh(sums[:, HIDDEN:])
-        return gate * state + (1 - gate) * candidate, gate, candidate
-
-    def log_probabilities(self, states: np.ndarray, slots: np.ndarray, grads: GatedModel | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Natural log-probability of each slot given its state; with ``grads``, also the loss's slope at the states."""
-        order = np.argsort(slots // SLOTS, kind="stable")
-        states, slots = states[order], slots[order]
+    def step(self, state: np.ndarray, read: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Next state after input rows ``read``, with the gate and the candidate.
+
+        The candidate is a hyperbolic tangent, taken from the same exponentials as the gate.
+        """
+        powers = state @ self.recurrent
+        powers += read
+        np.negative(powers, out=powers)
+        np.exp(powers, out=powers)
+        gate = powers[:, :HIDDEN] + 1
+        np.reciprocal(gate, out=gate)
+        candidate = np.square(powers[:, HIDDEN:])
+        candidate += 1
+        np.divide(2, candidate, out=candidate)
+        candidate -= 1
+        state = state - candidate
+        state *= gate
+        state += candidate
+        return state, gate, candidate
+
+    def log_probabilities(self, states: np.ndarray, slots: np.ndarray, grads: GatedModel | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+        """Natural log-probability of each slot given its state; with ``grads``, also the mean loss's slope at the states."""
+        order = np.argsort((slots // SLOTS).astype(np.int8), kind="stable")
+        slots = slots[order]
         classes = slots // SLOTS
-        bounds = np.searchsorted(classes, np.arange(CLASSES + 1))
-        parts = [(number, slice(bounds[number], bounds[number + 1])) for number in np.flatnonzero(np.diff(bounds)).tolist()]
-        of_class = states @ self.class_out + self.class_bias
+        inputs = np.ones((len(slots), HIDDEN + 1), np.float32)  # the last column is for the biases
+        inputs[:, :HIDDEN] = states[order]
+        bounds = np.searchsorted(classes, np.arange(CLASSES + 1)).tolist()
+        parts = [(number, slice(*bounds[number : number + 2])) for number in range(CLASSES) if bounds[number] < bounds[number + 1]]
+        of_class = inputs @ self.class_out
         of_slot = np.empty((len(slots), SLOTS), np.float32)
         for number, rows in parts:
-            np.add(states[rows] @ self.slot_out[number], self.slot_bias[number], out=of_slot[rows])
-        found, slope = np.empty(len(slots), np.float32), np.zeros_like(states)
-        learn = grads is not None
-        found[order] = choose(of_class, classes, learn) + choose(of_slot, slots % SLOTS, learn)
-        if learn:
-            grads.class_out += states.T @ of_class
-            grads.class_bias += of_class.sum(axis=0)
-            back = of_class @ self.class_out.T
+            np.matmul(inputs[rows], self.slot_out[number], out=of_slot[rows])
+        found, slope = np.empty(len(slots), np.float32), None
+        weight = 1 / max(1, len(slots)) if grads is not None else 0
+        found[order] = choose(of_class, classes, weight) + choose(of_slot, slots % SLOTS, weight)
+        if grads is not None:
+            np.matmul(inputs.T, of_class, out=grads.class_out)
+            back = np.empty((len(slots), HIDDEN), np.float32)
             for number, rows in parts:
-                grads.slot_out[number] += states[rows].T @ of_slot[rows]
-                grads.slot_bias[number] += of_slot[rows].sum(axis=0)
-                back[rows] += of_slot[rows] @ self.slot_out[number].T
+                np.matmul(inputs[rows].T, of_slot[rows], out=grads.slot_out[number])
+                np.matmul(of_slot[rows], self.slot_out[number, :HIDDEN].T, out=back[rows])
+            back += of_class @ self.class_out[:HIDDEN].T
+            slope = np.empty_like(back)
             slope[order] = back
         return found, slope
 
@@ -101,7 +113,7 @@ class GatedModel:
         waiting = 0
         for step in range(int(lengths[0]) if len(lengths) else 0):
             active = int(np.searchsorted(-lengths, -step))  # texts longer than step
-            state, _, _ = self.step(state[:active], before[:active])
+            state, _, _ = self.step(state[:active], self.inputs.take(before[:active], axis=0))
             before = slots[starts[:active] + step]
             held.append((state, before, active))
             waiting += active
@@ -128,58 +140,65 @@ class GatedModel:
         square = {n: np.zeros_like(getattr(self, n)) for n in names}
         state = np.zeros((lanes, HIDDEN), np.float32)
         for number, at in enumerate(range(0, steps, WINDOW), 1):
-            window = range(at, min(at + WINDOW, steps))
+            window = slice(at, at + WINDOW)
+            rows, begins, known = before[window], first[window], live[window].ravel()
             grads = GatedModel(*[np.zeros_like(getattr(self, n)) for n in names])
-            memory = []
-            for step in window:
-                old = state * ~first[step][:, None]
-                state, gate, candidate = self.step(old, before[step])
-                memory.append((old, gate, candidate, state))
-            known = live[window.start : window.stop].ravel()
+            read = self.inputs.take(rows, axis=0)
+            olds, gates, candidates, states = np.empty((4, len(rows), lanes, HIDDEN), np.float32)
+            for step in range(len(rows)):
+                olds[step] = state
+                olds[step][begins[step]] = 0
+                state, gates[step], candidates[step] = self.step(olds[step], read[step])
+                states[step] = state
             slopes = np.zeros((len(known), HIDDEN), np.float32)
-            slopes[known] = self.log_probabilities(np.concatenate([m[3] for m in memory])[known], slots[window.start : window.stop].ravel()[known], grads)[1]
+            slopes[known] = self.log_probabilities(states.reshape(-1, HIDDEN)[known], slots[window].ravel()[known], grads)[1]
+            slopes = slopes.reshape(states.shape)
+            closed = 1 - gates
+            to_gate, to_candidate = (olds - candidates) * gates * closed, closed * (1 - candidates**2)
+            sums = np.empty_like(read)
             back = np.zeros_like(state)
-            read = []
-            for step, (old, gate, candidate, _), slope in reversed(list(zip(window, memory, slopes.reshape(len(memory), lanes, HIDDEN)))):
-                back = back + slope
-                sums = np.hstack([back * (old - candidate) * gate * (1 - gate), back * (1 - gate) * (1 - candidate**2)])
-                read.append(sums)
-                grads.recurrent += old.T @ sums
-                back = (back * gate + sums @ self.recurrent.T) * ~first[step][:, None]
-            rows = before[window.start : window.stop][::-1].ravel()
-            order = np.argsort(rows, kind="stable")
-            used, starts = np.unique(rows[order], return_index=True)
-            grads.inputs[used] = np.add.reduceat(np.concatenate(read)[order], starts)
+            for step in reversed(range(len(rows))):
+                back += slopes[step]
+                np.multiply(back, to_gate[step], out=sums[step, :, :HIDDEN])
+                np.multiply(back, to_candidate[step], out=sums[step, :, HIDDEN:])
+                back *= gates[step]
+                back += sums[step] @ self.recurrent.T
+                back[begins[step]] = 0
+            sums = sums.reshape(-1, 2 * HIDDEN)
+            grads.recurrent += olds.reshape(-1, HIDDEN).T @ sums
+            order = np.argsort(rows, axis=None, kind="stable")
+            used, starts = np.unique(rows.ravel()[order], return_index=True)
+            grads.inputs[used] = np.add.reduceat(sums[order], starts)
             rate = RATE * (1 - 0.9 * at / steps)
             scale = float(np.sqrt(1 - 0.99**number))
             for name in names:
                 slope = getattr(grads, name)
-                slope /= max(1, np.count_nonzero(known))
                 mean[name] *= 0.9
-                mean[name] += 0.1 * slope
+                mean[name] += slope  # ten times the mean, as the root of ``square`` is
+                if number % 64 == 0:
+                    mean[name][np.abs(mean[name]) < 1e-25] = 0  # fading on, they would become subnormal, which is slow
                 np.square(slope, out=slope)
-                slope *= 0.01
                 square[name] *= 0.99
                 square[name] += slope
                 np.sqrt(square[name], out=slope)
-                slope += 1e-6 * scale
+                slope += 1e-5 * scale
                 np.divide(mean[name], slope, out=slope)
                 slope *= float(rate * scale / (1 - 0.9**number))
                 getattr(self, name)[...] -= slope
 
 
-def choose(logits: np.ndarray, chosen: np.ndarray, learn: bool) -> np.ndarray:
+def choose(logits: np.ndarray, chosen: np.ndarray, weight: float) -> np.ndarray:
     """Log-probability of each row's chosen column.
 
-    ``logits`` are overwritten; to ``learn`` from them, by the loss's slopes:
-    probabilities, less 1 in the chosen column.
+    ``logits`` are overwritten; with a ``weight`` to learn from them, by the loss's slopes:
+    probabilities, less 1 in the chosen column, times the weight.
     """
     at = np.arange(len(logits)), chosen
     np.clip(logits, -80, 80, out=logits)  # no overflow, and still probabilities that sum to 1
     found = logits[at]
     np.exp(logits, out=logits)
     total = logits @ np.ones(logits.shape[1], np.float32)
-    if learn:
-        logits *= (1 / total)[:, None]
-        logits[at] -= 1
+    if weight:
+        logits *= (np.float32(weight) / total)[:, None]
+        logits[at] -= np.float32(weight)
     return found - np.log(total)

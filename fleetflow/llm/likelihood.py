@@ -20,6 +20,8 @@ SLICES = 64
 FREQUENT_WORDS = 1 << 18
 KEYS_AT_ONCE = 1_000_000
 CHUNK_CHARS = 3_000_000
+CELLS = 1 << 20
+TOKENS_AT_ONCE = 1_500_000
 END = np.uint64(CLASSES)  # key of the end of a text, in class 0
 
 
@@ -37,9 +39,26 @@ def token_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     words = words_of(texts, lower=True)
     last, second = words.joined[words.end - 1], np.where(words.end - words.start > 1, words.joined[words.end - 2], 0)
     classes = mix(last.astype(np.uint64) * np.uint64(256) + second.astype(np.uint64) + STEP) % np.uint64(CLASSES)
-    keys = np.concatenate([words.key // np.uint64(CLASSES) * np.uint64(CLASSES) + classes, np.full(len(texts), END)])
-    order = np.argsort(np.concatenate([words.text, np.arange(len(texts))]), kind="stable")
-    return keys[order].view(np.int64), np.cumsum(np.bincount(words.text, minlength=len(texts)) + 1)
+    keys = np.full(len(words.key) + len(texts), END)
+    keys[np.arange(len(words.key)) + words.text] = words.key // np.uint64(CLASSES) * np.uint64(CLASSES) + classes
+    return keys.view(np.int64), np.cumsum(np.bincount(words.text, minlength=len(texts)) + 1)
+
+
+def token_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """(ids, keys, ends) of many texts at a time, as a model reads texts side by side; see ``token_keys``."""
+    ids: list = []
+    keys: list[np.ndarray] = []
+    lengths: list[np.ndarray] = []
+    for more, texts in text_chunks(batches, CHUNK_CHARS):
+        found, ends = token_keys(texts)
+        ids += more
+        keys.append(found)
+        lengths.append(np.diff(ends, prepend=0))
+        if sum(map(len, keys)) >= TOKENS_AT_ONCE:
+            yield ids, np.concatenate(keys), np.cumsum(np.concatenate(lengths))
+            ids, keys, lengths = [], [], []
+    if ids:
+        yield ids, np.concatenate(keys), np.cumsum(np.concatenate(lengths))
 
 
 def count_words(rows: DataFrame) -> DataFrame:
@@ -75,6 +94,11 @@ class Vocabulary:
         slots[rank_order] = np.where(place < SLOTS - 1, place + 1, 0)
         order = np.argsort(keys)
         self.keys, self.times, self.slots = keys[order], times[order], slots[order]
+        cells = self.keys // CLASSES % CELLS
+        by_times = np.argsort(self.times, kind="stable")
+        self.first = np.zeros(CELLS, np.int32)  # place of each cell's most frequent word
+        self.first[cells[by_times]] = by_times
+        self.crowded = np.bincount(cells, minlength=CELLS) > 1
         own = self.slots > 0
         others = class_times - np.bincount(self.keys[own] % CLASSES, self.times[own], minlength=CLASSES)
         words = class_words - np.bincount(self.keys[own] % CLASSES, minlength=CLASSES)
@@ -87,8 +111,12 @@ class Vocabulary:
         """Slot of each word, and its count: 0 where the word is not among the frequent ones."""
         if not len(self.keys):
             return keys % CLASSES * SLOTS, np.zeros(len(keys), np.int64)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        cells = keys // CLASSES % CELLS
+        at = self.first[cells]
         known = self.keys[at] == keys
+        rest = np.flatnonzero(~known & self.crowded[cells])
+        at[rest] = np.minimum(np.searchsorted(self.keys, keys[rest]), len(self.keys) - 1)
+        known[rest] = self.keys[at[rest]] == keys[rest]
         return keys % CLASSES * SLOTS + np.where(known, self.slots[at], 0), np.where(known, self.times[at], 0)
 
 
@@ -175,13 +203,12 @@ def score_documents(
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model = shared.value
         row = TaskContext.get().partitionId() << 40
-        for ids, texts in text_chunks(batches, CHUNK_CHARS):
-            keys, ends = token_keys(texts)
+        for ids, keys, ends in token_groups(batches):
             slots, times = vocabulary.look_up(keys)
-            text = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
+            text = np.repeat(np.arange(len(ids)), np.diff(ends, prepend=0))
             other = slots % SLOTS == 0
             logs = np.log10(times + 1)
-            per_text = lambda values: np.bincount(text, values, minlength=len(texts))
+            per_text = lambda values: np.bincount(text, values, minlength=len(ids))
             scored = model.score(slots, ends) / np.log(10) + per_text(np.where(other, logs - np.log10(vocabulary.other_total)[slots // SLOTS], 0))
             rare = times == 0
             offsets = np.concatenate([[0], np.cumsum(per_text(rare))]).astype(np.int32)

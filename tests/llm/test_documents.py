@@ -186,6 +186,16 @@ def test_every_document_shapes_the_model(spark, monkeypatch):
     assert any(before[i] != after[i] for i in before if i != last)
 
 
+def test_frequent_words_are_found_without_a_search(monkeypatch):
+    keys = np.unique(np.random.default_rng(3).integers(-(1 << 62), 1 << 62, 150_000))
+    known = {key: i % 50 + 1 for i, key in enumerate(keys[::2].tolist())}
+    vocabulary = likelihood.Vocabulary(keys[::2], np.array(list(known.values())), np.full(64, 1e6), np.full(64, 1e4))
+    search, searched = np.searchsorted, []
+    monkeypatch.setattr(np, "searchsorted", lambda among, these: searched.append(len(these)) or search(among, these))
+    assert vocabulary.look_up(keys)[1].tolist() == [known.get(key, 0) for key in keys.tolist()]
+    assert 0 < sum(searched) < len(keys) / 10
+
+
 PAGE = """<html><head><title>No</title><script>var t="</p>";</script></head><body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
 <div class="cookie-notice">We use cookies, sorry.</div><div id=content><h1>Fish &amp; chips</h1><p>First, a para<b>graph</b>
 of   some length, with commas.<p>Second <a href=x>link</a>.<br>More<ul><li>one<li>two</ul><div class="ad">Buy this, now, cheap</div></div>
